@@ -80,6 +80,22 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     return target
 
 
+def publish_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Rebuild several tables, writing every new version before swapping any pointer.
+
+    A failure while writing leaves all previous tables in place.
+    """
+    written = {}
+    for name, df in tables.items():
+        version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        target = posixpath.join(root, name, version)
+        df.write.mode("errorifexists").parquet(target)
+        written[name] = version
+    for name, version in written.items():
+        _write_text(tables[name].sparkSession, posixpath.join(root, name, POINTER), version)
+    return {name: posixpath.join(root, name, v) for name, v in written.items()}
+
+
 def published_path(spark: SparkSession, root: str, name: str) -> str | None:
     version = _read_text(spark, posixpath.join(root, name, POINTER))
     return posixpath.join(root, name, version) if version else None
