@@ -4,10 +4,12 @@ from fleetmart.functions.scalars import (
     cents_to_dollars, cost_tier, diff_days, diff_minutes, diff_months, flag_equals,
     parse_iso_timestamp, round_half_up, safe_ratio, surrogate_key,
 )
-from fleetmart.functions.json import json_field, json_present, json_text, parse_json_object
+from fleetmart.functions.json import (
+    has_keys, json_field, json_present, json_text, object_keys, parse_json_object, text_fields,
+)
 
 __all__ = [
     "cents_to_dollars", "cost_tier", "diff_days", "diff_minutes", "diff_months", "flag_equals",
     "parse_iso_timestamp", "round_half_up", "safe_ratio", "surrogate_key",
-    "json_field", "json_present", "json_text", "parse_json_object",
+    "has_keys", "json_field", "json_present", "json_text", "object_keys", "parse_json_object", "text_fields",
 ]

@@ -1,8 +1,10 @@
-"""JSON access through Spark's variant type.
+"""JSON validation and typed field access.
 
-Text is parsed once into a variant; fields are then read by path. A missing
-key reads as SQL NULL, while a key holding JSON null reads as a variant null,
-so presence and value can be told apart.
+Validity is decided by Spark's strict JSON parser (``try_parse_json``), key
+presence by the object's key list (a key holding JSON null is present), and
+values by ``from_json`` with every field read as text and then cast, so a
+number written as a quoted string still converts. The text route is several
+times cheaper than casting variant fields one by one.
 """
 
 from __future__ import annotations
@@ -18,6 +20,22 @@ def parse_json_object(text: Column) -> Column:
     return F.when(is_object, parsed)
 
 
+def object_keys(text: Column) -> Column:
+    """Top-level keys of a JSON object, NULL when the text is not an object."""
+    return F.json_object_keys(text)
+
+
+def has_keys(keys: Column, required) -> Column:
+    """True when every key of ``required`` is in the key list ``keys`` (one pass over the list)."""
+    wanted = F.array(*[F.lit(k) for k in dict.fromkeys(required)])
+    return F.coalesce(F.size(F.array_intersect(keys, wanted)) == F.size(wanted), F.lit(False))
+
+
+def text_fields(text: Column, fields) -> Column:
+    """Struct of the named top-level fields as text (nested objects as compact JSON text)."""
+    return F.from_json(text, ", ".join(f"`{f}` string" for f in fields))
+
+
 def json_present(variant: Column, key: str) -> Column:
     """True when ``key`` exists in the object, even if its value is JSON null."""
     return F.variant_get(variant, f"$.{key}", "variant").isNotNull()

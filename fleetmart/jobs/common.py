@@ -12,9 +12,19 @@ def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_raw(spark, root, name)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer partitions than cores.
+
+    Large inputs come as many files and splits, so this is a no-op there; a
+    small file in one row group would otherwise parse its JSON in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def accepted(spark: SparkSession, root: str) -> DataFrame:
     """Every accepted reading in staged form, exact repeats still present."""
-    return accepted_readings(raw(spark, root, "raw_telemetry"))
+    return accepted_readings(spread(raw(spark, root, "raw_telemetry")))
 
 
 def staged(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Readings from raw JSON envelopes to staged, typed rows, and the registry lookups on them.
 
 Each raw reading carries a ``properties`` JSON object with a ``sensor_readings``
-object and five scalar fields. Staging parses the text once into a variant,
-rejects rows whose envelope or timestamp is unusable, reads the ten sensor
-metrics as doubles and keeps one row per exact repeat group.
+object and five scalar fields. Staging rejects rows whose envelope or
+timestamp is unusable, reads the envelope fields as text in one pass, casts
+the ten sensor metrics to doubles and keeps one row per exact repeat group.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.functions import json_field, json_present, json_text, parse_iso_timestamp, parse_json_object
+from fleetmart.functions import has_keys, object_keys, parse_iso_timestamp, parse_json_object, text_fields
 
 # Keys every envelope must hold (a JSON null value counts as present).
 ENVELOPE_KEYS = ("sensor_readings", "alert_severity_score", "maintenance_protocol", "model", "operator", "base_location")
@@ -46,41 +46,39 @@ REJECT_REASONS = ("invalid_json", "missing_key", "bad_timestamp")
 
 
 def validate_readings(raw: DataFrame) -> DataFrame:
-    """Raw columns plus the parsed envelope ``_env``, ``reading_timestamp`` and ``reject_reason``.
+    """Raw columns plus the envelope fields as text ``_env``, ``reading_timestamp`` and ``reject_reason``.
 
     The reason is the first that applies of 'invalid_json' (not a JSON object),
     'missing_key' (an envelope key is absent) and 'bad_timestamp'; NULL when accepted.
     """
-    env = parse_json_object(F.col("properties"))
-    checked = raw.withColumn("_env", env).withColumn("reading_timestamp", parse_iso_timestamp(F.col("timestamp")))
-    all_keys = None
-    for key in ENVELOPE_KEYS:
-        present = json_present(F.col("_env"), key)
-        all_keys = present if all_keys is None else (all_keys & present)
-    reason = (F.when(F.col("_env").isNull(), "invalid_json")
-              .when(~all_keys, "missing_key")
+    props = F.col("properties")
+    checked = raw.select(
+        *raw.columns, parse_json_object(props).isNotNull().alias("_valid"),
+        has_keys(object_keys(props), ENVELOPE_KEYS).alias("_complete"),
+        text_fields(props, ENVELOPE_KEYS).alias("_env"),
+        parse_iso_timestamp(F.col("timestamp")).alias("reading_timestamp"))
+    reason = (F.when(~F.col("_valid"), "invalid_json")
+              .when(~F.col("_complete"), "missing_key")
               .when(F.col("reading_timestamp").isNull(), "bad_timestamp"))
-    return checked.withColumn("reject_reason", reason)
+    return checked.withColumn("reject_reason", reason).drop("_valid", "_complete")
 
 
-def _envelope_scalars(env):
+def _envelope_scalars():
     return [
-        json_field(env, "alert_severity_score", "bigint").alias("alert_severity_score"),
-        json_field(env, "maintenance_protocol", "string").alias("maintenance_protocol"),
-        json_field(env, "model", "string").alias("model"),
-        json_field(env, "operator", "string").alias("operator"),
-        json_field(env, "base_location", "string").alias("base_location"),
+        F.col("_env.alert_severity_score").try_cast("bigint").alias("alert_severity_score"),
+        F.col("_env.maintenance_protocol").alias("maintenance_protocol"),
+        F.col("_env.model").alias("model"),
+        F.col("_env.operator").alias("operator"),
+        F.col("_env.base_location").alias("base_location"),
     ]
 
 
 def flatten_readings(validated: DataFrame) -> DataFrame:
     """Accepted-envelope rows with the scalars lifted out and the sensor object kept as JSON text."""
-    env = F.col("_env")
     ok = validated.where(F.col("reject_reason").isNull() | (F.col("reject_reason") == "bad_timestamp"))
     return ok.select(
         "reading_id", "component_id", "aircraft_id", "timestamp", "component_type", "status",
-        "flight_hours_at_reading", json_text(env, "sensor_readings").alias("sensor_readings"),
-        *_envelope_scalars(env),
+        "flight_hours_at_reading", F.col("_env.sensor_readings").alias("sensor_readings"), *_envelope_scalars(),
     )
 
 
@@ -97,12 +95,12 @@ def rejected_envelopes(raw: DataFrame) -> DataFrame:
 
 def typed_readings(validated: DataFrame) -> DataFrame:
     """Accepted rows in staged form; exact repeats are still present."""
-    env = F.col("_env")
-    metrics = [json_field(env, f"sensor_readings.{m}", "double").alias(m) for m in SENSOR_METRICS]
-    scalars = _envelope_scalars(env)
-    return validated.where(F.col("reject_reason").isNull()).select(
+    sensors = text_fields(F.col("_env.sensor_readings"), SENSOR_METRICS)
+    ok = validated.where(F.col("reject_reason").isNull()).withColumn("_sensors", sensors)
+    metrics = [F.col(f"_sensors.{m}").try_cast("double").alias(m) for m in SENSOR_METRICS]
+    return ok.select(
         "reading_id", "component_id", "aircraft_id", "component_type", "status", "reading_timestamp",
-        "flight_hours_at_reading", *metrics, *scalars,
+        "flight_hours_at_reading", *metrics, *_envelope_scalars(),
     )
 
 
