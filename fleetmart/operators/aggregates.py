@@ -15,41 +15,79 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return left.join(F.broadcast(right), "_one").drop("_one")
 
 
-def exact_quantiles(value: Column, probs: Sequence[float]) -> Column:
-    """Exact quantiles with linear interpolation at position p × (n - 1), as an array.
+SKETCH_ACCURACY = 20_000  # rank error of the bracketing sketch: n / 20,000
 
-    Spark keeps one count per distinct value in the aggregation buffer, so the
-    cost follows the number of distinct values, not rows.
-    """
-    return F.percentile(value.cast("double"), list(probs))
 
+def exact_quantiles_by(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
+                       accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Exact quantiles per group, interpolated at position p × (n - 1), without one task per group.
 
-def exact_median(value: Column) -> Column:
-    return F.percentile(value.cast("double"), 0.5)
+    A quantile sketch (rank error about n / accuracy) brackets each target
+    rank between two values; rows below the lower value are counted exactly in
+    a partial aggregate, and only rows inside the bracket (about 8n / accuracy
+    per quantile) are ranked to find the order statistics. Returns ``by``,
+    ``n`` and one column ``q{i}`` per probability (NULL when a group has no values).
+    """
+    by = list(by)
+    eps = 2.0 / accuracy
+    rows = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
+    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-2 * eps, 2 * eps)})
+    sketch = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
+                                   F.percentile_approx("_v", edges, accuracy).alias("_edges"),
+                                   F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    parts = []
+    for i, p in enumerate(probs):
+        lo_i, hi_i = edges.index(min(1.0, max(0.0, p - 2 * eps))), edges.index(min(1.0, max(0.0, p + 2 * eps)))
+        bounds = sketch.select(
+            *by, "n", F.least(F.col("_edges")[lo_i], F.col("_min")).alias("_lo") if p - 2 * eps <= 0
+            else F.col("_edges")[lo_i].alias("_lo"),
+            F.greatest(F.col("_edges")[hi_i], F.col("_max")).alias("_hi") if p + 2 * eps >= 1
+            else F.col("_edges")[hi_i].alias("_hi"),
+            (F.lit(p) * (F.col("n") - 1)).alias("_pos"))
+        tagged = _join_groups(rows, bounds, by)
+        below = tagged.groupBy(*by).agg(F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"))
+        # Rows inside the bracket are counted per distinct value, so ties never pile up in one task.
+        inside = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).groupBy(
+            *by, "_v", "_pos").agg(F.count(F.lit(1)).alias("_c"))
+        w = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        ranked = _join_groups(inside, below, by).withColumn("_last", F.col("_below") + F.sum("_c").over(w) - 1)
+        ranked = ranked.withColumn("_first", F.col("_last") - F.col("_c") + 1)
+        lo_rank, hi_rank = F.floor(F.col("_pos")), F.ceil(F.col("_pos"))
+
+        def holds(rank):
+            return (F.col("_first") <= rank) & (rank <= F.col("_last"))
+
+        picked = ranked.groupBy(*by).agg(
+            F.max(F.when(holds(lo_rank), F.col("_v"))).alias("_a"),
+            F.max(F.when(holds(hi_rank), F.col("_v"))).alias("_b"),
+            F.first(F.col("_pos") - lo_rank).alias("_frac"))
+        parts.append(picked.select(*by, (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_frac")).alias(f"q{i}")))
+    out = sketch.select(*by, "n")
+    for part in parts:
+        out = _join_groups(out, part, by, "left")
+    return out
+
+
+def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    if by:
+        return left.join(right, list(by), how)
+    return attach_one_row(left, right) if how == "inner" else attach_one_row(left, right)
 
 
 def describe(df: DataFrame, value: str) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of one column (one row)."""
-    q = exact_quantiles(F.col(value), [0.25, 0.5, 0.75])
-    return df.agg(
-        F.count(value).alias("count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("min"),
-        q.alias("_q"),
-        F.max(value).alias("max"),
-    ).select(
-        "count", "mean", "std", F.col("min").cast("bigint").alias("min"),
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"),
-        F.col("max").cast("bigint").alias("max"),
-    )
+    moments = df.agg(F.count(value).alias("count"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"),
+                     F.min(value).cast("bigint").alias("min"), F.max(value).cast("bigint").alias("max"))
+    quart = exact_quantiles_by(df, value, [0.25, 0.5, 0.75])
+    return attach_one_row(moments, quart.drop("n")).select(
+        "count", "mean", "std", "min", F.col("q0").alias("q25"), F.col("q1").alias("median"),
+        F.col("q2").alias("q75"), "max")
 
 
 def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """Per group: n, quartiles, 1.5 × IQR whiskers at observed values, and outlier counts."""
-    quart = df.groupBy(by).agg(
-        F.count(value).alias("n"), exact_quantiles(F.col(value), [0.25, 0.5, 0.75]).alias("_q"),
-    ).select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    quart = exact_quantiles_by(df, value, [0.25, 0.5, 0.75], [by]).select(
+        by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     fences = quart.withColumn("_iqr", F.col("q3") - F.col("q1")).select(
         by, "n", "q1", "median", "q3",
         (F.col("q1") - 1.5 * F.col("_iqr")).alias("_lo"), (F.col("q3") + 1.5 * F.col("_iqr")).alias("_hi"),
@@ -66,6 +104,18 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
         by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
+def medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row with the exact median of each column, named ``_med_<column>`` (NULL when no values)."""
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot([], list(columns), "_col", "_x")
+    per = exact_quantiles_by(long, "_x", [0.5], ["_col"])
+    wide = per.groupBy().pivot("_col", list(columns)).agg(F.first("q0"))
+    return wide.select(*[F.col(c).alias(f"_med_{c}") for c in columns])
+
+
+def exact_median_by(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "median") -> DataFrame:
+    return exact_quantiles_by(df, value, [0.5], by).withColumnRenamed("q0", out)
+
+
 def ranked_frequencies(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Distinct non-NULL values with their row counts, ranked by count then value.
 

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions import safe_ratio
 from fleetmart.operators import stats
-from fleetmart.operators.aggregates import attach_one_row, exact_median
+from fleetmart.operators.aggregates import attach_one_row, exact_median_by
 
 STANDARD, PREDICTIVE = "standard", "predictive_v2"
 
 
 def failure_labels(outcomes: DataFrame) -> DataFrame:
     """Each component with the fleet median of critical counts and ``failed`` = count >= median."""
-    threshold = outcomes.agg(exact_median(F.col("critical_count")).alias("threshold"))
+    threshold = exact_median_by(outcomes, "critical_count", out="threshold").select("threshold")
     labelled = attach_one_row(outcomes, threshold)
     return labelled.select(
         "component_id", "component_type", "maintenance_protocol", "critical_count", "threshold",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.functions import cost_tier, diff_days, diff_months, round_half_up, safe_ratio
-from fleetmart.operators.aggregates import exact_median
+from fleetmart.operators.aggregates import exact_median_by
 from fleetmart.operators.aggregates import box_stats as _box_stats
 
 STATUSES = ("NORMAL", "ADVISORY", "WARNING", "CRITICAL")
@@ -89,10 +89,11 @@ def survival_curve(survival: DataFrame) -> DataFrame:
 def mtbf(survival: DataFrame) -> DataFrame:
     """Per type: mean and median days to the first alert, and the failure count."""
     failed = survival.where(F.col("censored") == 0)
-    return failed.groupBy("component_type").agg(
-        F.avg("days_to_failure").alias("mtbf_days"),
-        exact_median(F.col("days_to_failure")).alias("median_days"),
-        F.count("days_to_failure").alias("failure_count"))
+    means = failed.groupBy("component_type").agg(
+        F.avg("days_to_failure").alias("mtbf_days"), F.count("days_to_failure").alias("failure_count"))
+    med = exact_median_by(failed, "days_to_failure", ["component_type"], "median_days").drop("n")
+    return means.join(med, "component_type", "left").select("component_type", "mtbf_days", "median_days",
+                                                             "failure_count")
 
 
 def maintenance_experiment(readings: DataFrame, components: DataFrame) -> DataFrame:

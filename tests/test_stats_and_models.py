@@ -170,3 +170,12 @@ def test_forecast_recovers_trend_and_season(spark):
     assert err < 1.5 and sigma < 1.0
     assert all(r["yhat_lower"] <= r["yhat"] <= r["yhat_upper"] for r in out)
     assert all(r["yhat"] == pytest.approx(r["trend"] + r["yearly"]) for r in out)
+
+
+def test_describe_matches_numpy(spark):
+    from fleetmart.operators.aggregates import describe
+    vals = [0, 0, 1, 2, 2, 2, 7, 11, 30]
+    r = describe(spark.createDataFrame([(v,) for v in vals], "critical_count long"), "critical_count").first()
+    q = np.quantile(vals, [0.25, 0.5, 0.75])
+    assert (r["count"], r["min"], r["max"]) == (9, 0, 30)
+    assert (r["q25"], r["median"], r["q75"]) == tuple(q) and r["std"] == pytest.approx(np.std(vals, ddof=1))
