@@ -62,7 +62,7 @@ def build_fleet_models(spark: SparkSession, root: str) -> DataFrame:
     components = tel.stage_components(read_raw(spark, root, "raw_components"))
     views = {
         "stg_telemetry": staged, "stg_aircraft": aircraft, "stg_components": components,
-        "int_sensor_trends": tr.sensor_trends(accepted, read_raw(spark, root, "raw_telemetry").select("component_id")),
+        "int_sensor_trends": tr.sensor_trends(accepted),
     }
     for name, df in views.items():
         publish_view(df, name)

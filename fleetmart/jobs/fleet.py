@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.jobs.common import accepted, aircraft, components, raw, staged
+from fleetmart.jobs.common import accepted, aircraft, components, raw, spread, staged
 from fleetmart.plans import reliability as rel
 from fleetmart.plans import telemetry as tel
 from fleetmart.plans import trends as tr
@@ -47,8 +47,7 @@ def components_on_several_aircraft(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_trends(spark: SparkSession, root: str) -> DataFrame:
     """Trend columns per staged reading; repeats collapse inside the component windows."""
-    raw_ids = raw(spark, root, "raw_telemetry").select("component_id")
-    return tr.sensor_trends(accepted(spark, root), raw_ids)
+    return tr.sensor_trends(raw(spark, root, "raw_telemetry"), prepare=lambda r: tel.accepted_readings(spread(r)))
 
 
 def latest_component_readings(spark: SparkSession, root: str) -> DataFrame:

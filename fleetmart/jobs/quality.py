@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.jobs import fleet, retail
-from fleetmart.jobs.common import raw
+from fleetmart.jobs.common import accepted, raw
+from fleetmart.plans.telemetry import collapse_repeats
+from fleetmart.plans.trends import sensor_trends
 from fleetmart.plans import checks
 from fleetmart.sources.schemas import SCHEMAS
 
@@ -20,8 +22,26 @@ MODEL_JOBS = {
 
 
 def models(spark: SparkSession, root: str, names=None) -> checks.Models:
+    """Lazily built models; the two telemetry models share one parse of the raw readings.
+
+    The accepted readings are checkpointed to the shared folder the first time
+    a telemetry model is needed, so the several checks on them do not re-parse
+    the JSON envelopes.
+    """
     wanted = names or MODEL_JOBS.keys()
-    return checks.Models({n: (lambda job=MODEL_JOBS[n]: job(spark, root)) for n in wanted})
+    shared: dict[str, DataFrame] = {}
+
+    def readings() -> DataFrame:
+        if "accepted" not in shared:
+            shared["accepted"] = accepted(spark, root).checkpoint(eager=True)
+        return shared["accepted"]
+
+    builders = {n: (lambda job=MODEL_JOBS[n]: job(spark, root)) for n in wanted}
+    if "stg_telemetry" in builders:
+        builders["stg_telemetry"] = lambda: collapse_repeats(readings())
+    if "int_sensor_trends" in builders:
+        builders["int_sensor_trends"] = lambda: sensor_trends(readings())
+    return checks.Models(builders)
 
 
 def unique_key_violations(spark: SparkSession, root: str) -> DataFrame:

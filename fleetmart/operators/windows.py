@@ -56,6 +56,7 @@ def ordered_window(
     lookback: int,
     block_rows: int = 1_000_000,
     dedupe_col: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Apply ``compute`` within each key in ``order``, with ``_pos`` and ``_size`` available.
 
@@ -70,7 +71,8 @@ def ordered_window(
     order_cols = [F.col(c) for c in order]
     parts = []
 
-    light = df if heavy is None else df.join(F.broadcast(heavy), key, "left_anti")
+    prepare = prepare or (lambda frame: frame)
+    light = prepare(df if heavy is None else df.join(F.broadcast(heavy), key, "left_anti"))
     w = Window.partitionBy(key).orderBy(*order_cols)
     light = _drop_repeats(light, w, dedupe_col)
     light = (light.withColumn(POS, F.row_number().over(w).cast("bigint"))
@@ -78,7 +80,7 @@ def ordered_window(
     parts.append(compute(light, [key], order_cols))
 
     if heavy is not None:
-        rows = df.join(F.broadcast(heavy), key, "left_semi").withColumn("_chunk", chunk)
+        rows = prepare(df.join(F.broadcast(heavy), key, "left_semi")).withColumn("_chunk", chunk)
         wc = Window.partitionBy(key, "_chunk").orderBy(*order_cols)
         rows = _drop_repeats(rows, wc, dedupe_col).withColumn("_local", F.row_number().over(wc).cast("bigint"))
         chunks = rows.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_rows"))

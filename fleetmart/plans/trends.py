@@ -45,25 +45,29 @@ def _trend_columns(df: DataFrame, parts: list[str], order: list[Column]) -> Data
 
 def sensor_trends(
     readings: DataFrame,
-    raw_component_ids: DataFrame | None = None,
     *,
+    prepare=None,
     heavy_min_rows: int = 2_000_000,
     max_heavy_keys: int = 10_000,
     block_rows: int = 1_000_000,
 ) -> DataFrame:
     """Trend columns for each staged reading; ``readings`` may still hold exact repeats.
 
-    ``raw_component_ids`` (one ``component_id`` per raw row) is counted to find
-    components large enough to split; it defaults to ``readings`` itself. Pass
-    ``heavy_min_rows=0`` to split every component (used to test both paths).
+    Components holding more than ``max(heavy_min_rows, rows / max_heavy_keys)``
+    rows are split over many tasks (see ``fleetmart.operators.windows``).
+    With ``prepare``, ``readings`` are raw rows and ``prepare`` stages them
+    after the split, so the heavy-key count reads only the component column.
+    Pass ``heavy_min_rows=0`` to split every component (used to test both paths).
     """
-    counts_source = (raw_component_ids if raw_component_ids is not None else readings).select("component_id")
-    heavy = heavy_keys(counts_source, "component_id", heavy_min_rows, max_heavy_keys)
-    body = readings.drop("flight_hours_at_reading")
+    heavy = heavy_keys(readings.select("component_id"), "component_id", heavy_min_rows, max_heavy_keys)
+
+    def staged(frame):
+        return (prepare(frame) if prepare else frame).drop("flight_hours_at_reading")
+
     out = ordered_window(
-        body, "component_id", ["reading_timestamp", "reading_id"], _trend_columns,
+        readings, "component_id", ["reading_timestamp", "reading_id"], _trend_columns,
         chunk=hour_bucket(F.col("reading_timestamp")), heavy=heavy, lookback=LOOKBACK,
-        block_rows=block_rows, dedupe_col="reading_id",
+        block_rows=block_rows, dedupe_col="reading_id", prepare=staged,
     )
     return out.select(*TREND_COLUMNS)
 
