@@ -140,7 +140,7 @@ def critical_count_quantiles_approx(spark: SparkSession, root: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the raw tables) for the jobs
+# Expected-result SQL (DuckDB, over views named after the raw tables) for the jobs
 # whose result SQL can state exactly.
 
 STAGED_READINGS_SQL = r"""

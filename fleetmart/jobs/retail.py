@@ -46,7 +46,7 @@ def customers_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the raw tables).
+# Expected-result SQL (DuckDB, over views named after the raw tables).
 
 STAGE_CUSTOMERS_SQL = "SELECT id AS customer_id, name AS customer_name FROM raw_customers"
 

@@ -1,4 +1,4 @@
-"""Each SQL-expressible job against its DuckDB reference SQL over the same tables."""
+"""Each SQL-expressible job against its DuckDB expected-result SQL over the same tables."""
 
 import os
 

@@ -114,3 +114,31 @@ def test_product_flags_are_never_null(spark):
                                      SCHEMAS["raw_products"])
     assert [(r["is_food_item"], r["is_drink_item"]) for r in rt.stage_products(products).collect()] == [
         (False, False), (False, False)]
+
+
+def test_approximate_health_within_stated_error(spark, sf01):
+    from fleetmart.jobs import fleet
+    exact = {r["date"]: r for r in fleet.fleet_health(spark, sf01).collect()}
+    approx = {r["date"]: r for r in fleet.fleet_health_approx(spark, sf01).collect()}
+    assert exact.keys() == approx.keys()
+    for d, e in exact.items():
+        a = approx[d]
+        assert a["fleet_avg_severity"] == e["fleet_avg_severity"]
+        for c in ("total_components_monitored", "aircraft_with_alerts", "health_ratio"):
+            if e[c] == 0:
+                assert a[c] == 0
+            else:
+                assert abs(a[c] - e[c]) <= 0.05 * e[c]
+
+
+def test_approximate_quartiles_within_rank_error(spark, sf01):
+    from fleetmart.jobs import fleet
+    outcomes = fleet.component_outcomes(spark, sf01).collect()
+    got = {r["component_type"]: r for r in fleet.critical_count_quantiles_approx(spark, sf01).collect()}
+    for t, r in got.items():
+        vals = [o["critical_count"] for o in outcomes if o["component_type"] == t]
+        assert r["n"] == len(vals)
+        for p, col in ((0.25, "q25"), (0.5, "median"), (0.75, "q75")):
+            v = r[col]
+            assert sum(x < v for x in vals) / len(vals) <= p + 0.01
+            assert sum(x <= v for x in vals) / len(vals) >= p - 0.01

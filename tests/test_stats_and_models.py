@@ -179,3 +179,20 @@ def test_describe_matches_numpy(spark):
     q = np.quantile(vals, [0.25, 0.5, 0.75])
     assert (r["count"], r["min"], r["max"]) == (9, 0, 30)
     assert (r["q25"], r["median"], r["q75"]) == tuple(q) and r["std"] == pytest.approx(np.std(vals, ddof=1))
+
+
+def test_crosstab_fills_zero_cells_and_intervals(spark):
+    rows = [("a", "t", "standard", 3, 2.0, 1), ("b", "t", "standard", 0, 2.0, 0), ("c", "t", "predictive_v2", 5, 2.0, 1),
+            ("d", "t", None, 0, 2.0, 0)]
+    labels = spark.createDataFrame(rows, "component_id string, component_type string, maintenance_protocol string, "
+                                         "critical_count long, threshold double, failed int")
+    cells = {(r[0], r[1]): r[2] for r in ex.protocol_label_crosstab(labels).collect()}
+    assert cells == {("standard", 0): 1, ("standard", 1): 1, ("predictive_v2", 0): 0, ("predictive_v2", 1): 1}
+    only = labels.where("maintenance_protocol = 'standard'")
+    iv = ex.failure_rate_intervals(ex.protocol_failure_rates(only)).first()
+    lo, hi = iv["ci_low"], iv["ci_high"]
+    z = stats.Z95
+    p, n = 0.5, 2
+    centre, half = p + z * z / (2 * n), z * math.sqrt(p * (1 - p) / n + z * z / (4 * n * n))
+    assert lo == pytest.approx((centre - half) / (1 + z * z / n)) and hi == pytest.approx((centre + half) / (1 + z * z / n))
+    assert iv["intervals_overlap"] is None
