@@ -196,3 +196,13 @@ def test_crosstab_fills_zero_cells_and_intervals(spark):
     centre, half = p + z * z / (2 * n), z * math.sqrt(p * (1 - p) / n + z * z / (4 * n * n))
     assert lo == pytest.approx((centre - half) / (1 + z * z / n)) and hi == pytest.approx((centre + half) / (1 + z * z / n))
     assert iv["intervals_overlap"] is None
+
+
+def test_auc_is_exact_across_many_score_ranges(spark):
+    rng = np.random.default_rng(3)
+    scores = [(float(round(s, 2)), int(y)) for s, y in zip(rng.random(400), rng.random(400) > 0.6)]
+    df = spark.createDataFrame(scores, "probability double, failed int")
+    pos = [s for s, y in scores if y == 1]
+    neg = [s for s, y in scores if y == 0]
+    brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    assert ml.roc_auc(df, partitions=7).first()[0] == pytest.approx(brute)
