@@ -20,58 +20,83 @@ SKETCH_ACCURACY = 20_000  # rank error of the bracketing sketch: n / 20,000
 
 def exact_quantiles_by(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
                        accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """Exact quantiles per group, interpolated at position p × (n - 1), without one task per group.
+    """Exact quantiles per group, interpolated at position p × (n - 1).
 
-    A quantile sketch (rank error about n / accuracy) brackets each target
-    rank between two values; rows below the lower value are counted exactly in
-    a partial aggregate, and only rows inside the bracket (about 8n / accuracy
-    per quantile) are ranked to find the order statistics. Returns ``by``,
-    ``n`` and one column ``q{i}`` per probability (NULL when a group has no values).
+    Integer-valued columns (counts, days, cents) use Spark's exact
+    ``percentile``, whose buffer holds one count per distinct value, so its
+    size follows the value range, not the row count. Other columns use
+    ``bracketed_quantiles``, which never gathers a group's values in one task.
+    Returns ``by``, ``n`` and one column ``q{i}`` per probability.
+    """
+    kind = df.schema[value].dataType.typeName()
+    if kind in ("byte", "short", "integer", "long"):
+        out = df.where(F.col(value).isNotNull()).groupBy(*by).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile(F.col(value).cast("double"), list(probs)).alias("_q"))
+        if not by:
+            out = out.select("n", F.when(F.col("n") > 0, F.col("_q")).alias("_q"))
+        return out.select(*by, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+    return bracketed_quantiles(df, value, probs, by, accuracy)
+
+
+def bracketed_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
+                        accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Exact quantiles of any numeric column without one task per group.
+
+    The (group, value) projection is checkpointed once to the shared folder.
+    One quantile sketch (rank error about n / accuracy) then brackets every
+    target rank between two values; one partial aggregate counts the rows below
+    each bracket exactly, and only rows inside a bracket (about 8n / accuracy
+    per quantile), counted per distinct value, are ranked to find the order
+    statistics. Returns ``by``, ``n`` and one column ``q{i}`` per probability
+    (NULL when a group has no values).
     """
     by = list(by)
     eps = 2.0 / accuracy
-    rows = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
-    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-2 * eps, 2 * eps)})
+    rows = (df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
+            .checkpoint(eager=True))
+    lows = [max(0.0, p - 2 * eps) for p in probs]
+    highs = [min(1.0, p + 2 * eps) for p in probs]
     sketch = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                                   F.percentile_approx("_v", edges, accuracy).alias("_edges"),
+                                   F.percentile_approx("_v", lows + highs, accuracy).alias("_e"),
                                    F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    parts = []
-    for i, p in enumerate(probs):
-        lo_i, hi_i = edges.index(min(1.0, max(0.0, p - 2 * eps))), edges.index(min(1.0, max(0.0, p + 2 * eps)))
-        bounds = sketch.select(
-            *by, "n", F.least(F.col("_edges")[lo_i], F.col("_min")).alias("_lo") if p - 2 * eps <= 0
-            else F.col("_edges")[lo_i].alias("_lo"),
-            F.greatest(F.col("_edges")[hi_i], F.col("_max")).alias("_hi") if p + 2 * eps >= 1
-            else F.col("_edges")[hi_i].alias("_hi"),
-            (F.lit(p) * (F.col("n") - 1)).alias("_pos"))
-        tagged = _join_groups(rows, bounds, by)
-        below = tagged.groupBy(*by).agg(F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"))
-        # Rows inside the bracket are counted per distinct value, so ties never pile up in one task.
-        inside = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).groupBy(
-            *by, "_v", "_pos").agg(F.count(F.lit(1)).alias("_c"))
-        w = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = _join_groups(inside, below, by).withColumn("_last", F.col("_below") + F.sum("_c").over(w) - 1)
-        ranked = ranked.withColumn("_first", F.col("_last") - F.col("_c") + 1)
-        lo_rank, hi_rank = F.floor(F.col("_pos")), F.ceil(F.col("_pos"))
-
-        def holds(rank):
-            return (F.col("_first") <= rank) & (rank <= F.col("_last"))
-
-        picked = ranked.groupBy(*by).agg(
-            F.max(F.when(holds(lo_rank), F.col("_v"))).alias("_a"),
-            F.max(F.when(holds(hi_rank), F.col("_v"))).alias("_b"),
-            F.first(F.col("_pos") - lo_rank).alias("_frac"))
-        parts.append(picked.select(*by, (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_frac")).alias(f"q{i}")))
-    out = sketch.select(*by, "n")
-    for part in parts:
-        out = _join_groups(out, part, by, "left")
-    return out
+    k = len(probs)
+    bounds = sketch.select(*by, "n", F.array(*[F.struct(
+        F.lit(i).alias("i"), F.lit(float(p)).alias("p"),
+        (F.col("_min") if lows[i] <= 0 else F.col("_e")[i]).alias("lo"),
+        (F.col("_max") if highs[i] >= 1 else F.col("_e")[k + i]).alias("hi")) for i, p in enumerate(probs)]).alias("_b"))
+    tagged = _join_groups(rows, bounds, by)
+    below = tagged.groupBy(*by).agg(*[F.count(F.when(F.col("_v") < F.col("_b")[i]["lo"], 1)).alias(f"_below{i}")
+                                      for i in range(k)])
+    # Each row joins the brackets that hold it; rows inside are counted per distinct value.
+    inside = tagged.select(*by, "n", "_v", F.explode(F.filter(
+        "_b", lambda b: (F.col("_v") >= b["lo"]) & (F.col("_v") <= b["hi"]))).alias("_q")).groupBy(
+        *by, "n", F.col("_q.i").alias("_i"), F.col("_q.p").alias("_p"), "_v").agg(F.count(F.lit(1)).alias("_c"))
+    offset = F.element_at(F.array(*[F.col(f"_below{i}") for i in range(k)]), F.col("_i") + 1)
+    w = Window.partitionBy(*by, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = _join_groups(inside, below, by).withColumn("_last", offset + F.sum("_c").over(w) - 1).withColumn(
+        "_first", F.col("_last") - F.col("_c") + 1).withColumn("_pos", F.col("_p") * (F.col("n") - 1))
+    lo_rank, hi_rank = F.floor(F.col("_pos")), F.ceil(F.col("_pos"))
+
+    def holds(rank):
+        return (F.col("_first") <= rank) & (rank <= F.col("_last"))
+
+    picked = ranked.groupBy(*by, "_i").agg(
+        F.max(F.when(holds(lo_rank), F.col("_v"))).alias("_a"),
+        F.max(F.when(holds(hi_rank), F.col("_v"))).alias("_b"),
+        F.first(F.col("_pos") - lo_rank).alias("_frac")).select(
+        *by, "_i", (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_frac")).alias("_q"))
+    wide = picked.groupBy(*by).pivot("_i", list(range(k))).agg(F.first("_q"))
+    wide = wide.select(*by, *[F.col(str(i)).alias(f"q{i}") for i in range(k)])
+    return _join_groups(sketch.select(*by, "n"), wide, by, "left")
 
 
 def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     if by:
         return left.join(right, list(by), how)
-    return attach_one_row(left, right) if how == "inner" else attach_one_row(left, right)
+    if how == "inner":
+        return attach_one_row(left, right)
+    lhs, rhs = left.withColumn("_one", F.lit(1)), right.withColumn("_one", F.lit(1))
+    return lhs.join(F.broadcast(rhs), "_one", how).drop("_one")
 
 
 def describe(df: DataFrame, value: str) -> DataFrame:

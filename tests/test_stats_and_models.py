@@ -206,3 +206,16 @@ def test_auc_is_exact_across_many_score_ranges(spark):
     neg = [s for s, y in scores if y == 0]
     brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert ml.roc_auc(df, partitions=7).first()[0] == pytest.approx(brute)
+
+
+def test_both_quantile_methods_agree(spark):
+    from fleetmart.operators.aggregates import bracketed_quantiles, exact_quantiles_by
+    rng = np.random.default_rng(5)
+    rows = [(int(g), int(v)) for g, v in zip(rng.integers(0, 3, 3000), rng.integers(0, 40, 3000))]
+    df = spark.createDataFrame(rows, "g long, v long")
+    probs = [0.1, 0.5, 0.9]
+    a = {r["g"]: [r[f"q{i}"] for i in range(3)] for r in exact_quantiles_by(df, "v", probs, ["g"]).collect()}
+    b = {r["g"]: [r[f"q{i}"] for i in range(3)] for r in bracketed_quantiles(df, "v", probs, ["g"]).collect()}
+    for g in range(3):
+        want = np.quantile([v for k, v in rows if k == g], probs)
+        assert np.allclose(a[g], want) and np.allclose(b[g], want)
