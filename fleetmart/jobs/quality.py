@@ -26,7 +26,7 @@ def models(spark: SparkSession, root: str, names=None) -> checks.Models:
 
     The accepted readings are checkpointed to the shared folder the first time
     a telemetry model is needed, so the several checks on them do not re-parse
-    the JSON envelopes.
+    the JSON envelopes; the line, order and customer marts likewise.
     """
     wanted = names or MODEL_JOBS.keys()
     shared: dict[str, DataFrame] = {}
@@ -37,6 +37,10 @@ def models(spark: SparkSession, root: str, names=None) -> checks.Models:
         return shared["accepted"]
 
     builders = {n: (lambda job=MODEL_JOBS[n]: job(spark, root)) for n in wanted}
+    # Marts read by several checks are built once and checkpointed for all of them.
+    for mart in ("order_items", "orders", "customers"):
+        if mart in builders:
+            builders[mart] = (lambda job=MODEL_JOBS[mart]: job(spark, root).checkpoint(eager=True))
     if "stg_telemetry" in builders:
         builders["stg_telemetry"] = lambda: collapse_repeats(readings())
     if "int_sensor_trends" in builders:
