@@ -36,18 +36,26 @@ def _counts(parts: list[tuple[str, DataFrame]], label: str) -> DataFrame:
 def ingest_telemetry(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Read raw readings with the declared schema, quarantine bad rows, publish the staged table.
 
-    Rows are validated once; the staged readings (one per exact repeat group)
-    and the quarantined rows with their reason are both written before either
-    table is swapped in. Returns the published staged readings.
+    Rows are validated once; the staged readings (one per exact repeat group,
+    partitioned by reading date) and the quarantined rows with their reason
+    are both written before either table is swapped in. Returns the published
+    staged readings.
     """
     raw = read_raw(spark, root, "raw_telemetry", fmt)
     validated = tel.validate_readings(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        staged = tel.collapse_repeats(tel.typed_readings(validated))
-        publish_tables({"stg_telemetry": staged, QUARANTINE: tel.quarantined(validated)}, _tables(spark))
+        staged = tel.collapse_repeats(tel.typed_readings(validated)).withColumn(
+            "reading_date", F.to_date("reading_timestamp"))
+        publish_tables({"stg_telemetry": staged, QUARANTINE: tel.quarantined(validated)}, _tables(spark),
+                       partition_by={"stg_telemetry": ["reading_date"]})
     finally:
         validated.unpersist()
-    return read_published(spark, _tables(spark), "stg_telemetry")
+    return read_staged(spark)
+
+
+def read_staged(spark: SparkSession) -> DataFrame:
+    """The published staged readings; filters on ``reading_date`` prune its day partitions."""
+    return read_published(spark, _tables(spark), "stg_telemetry").select(*tel.STAGED_COLUMNS)
 
 
 def build_fleet_models(spark: SparkSession, root: str) -> DataFrame:

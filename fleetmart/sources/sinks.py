@@ -80,16 +80,21 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     return target
 
 
-def publish_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+def publish_tables(tables: dict[str, DataFrame], root: str,
+                   partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Rebuild several tables, writing every new version before swapping any pointer.
 
     A failure while writing leaves all previous tables in place.
+    ``partition_by`` maps a table name to its partition columns.
     """
     written = {}
     for name, df in tables.items():
         version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         target = posixpath.join(root, name, version)
-        df.write.mode("errorifexists").parquet(target)
+        writer = df.write.mode("errorifexists")
+        if partition_by and partition_by.get(name):
+            writer = writer.partitionBy(*partition_by[name])
+        writer.parquet(target)
         written[name] = version
     for name, version in written.items():
         _write_text(tables[name].sparkSession, posixpath.join(root, name, POINTER), version)
