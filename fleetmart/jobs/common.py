@@ -38,3 +38,21 @@ def components(spark: SparkSession, root: str) -> DataFrame:
 
 def aircraft(spark: SparkSession, root: str) -> DataFrame:
     return stage_aircraft(raw(spark, root, "raw_aircraft"))
+
+
+def publish_result(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Rebuild table ``name`` in the workspace and return the stored table."""
+    from fleetmart.session import workspace
+    from fleetmart.sources import publish_table, read_published
+    tables = workspace(spark, "tables")
+    publish_table(df, tables, name)
+    return read_published(spark, tables, name)
+
+
+def export_result(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as a header CSV folder in the workspace (replacing it whole) and return ``df``."""
+    import posixpath
+    from fleetmart.session import workspace
+    from fleetmart.sources import write_csv
+    write_csv(df, posixpath.join(workspace(spark, "exports"), name))
+    return df

@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.operators.aggregates import describe
-from fleetmart.jobs.common import accepted, aircraft, components, raw, spread, staged
+from fleetmart.jobs.common import accepted, aircraft, components, export_result, publish_result, raw, spread, staged
 from fleetmart.plans import reliability as rel
 from fleetmart.plans import telemetry as tel
 from fleetmart.plans import trends as tr
 
 
 def flatten_telemetry(spark: SparkSession, root: str) -> DataFrame:
-    """Raw readings with the envelope's scalars lifted out; rows with a bad envelope left out."""
-    return tel.flatten_telemetry(raw(spark, root, "raw_telemetry"))
+    """Raw readings with the envelope's scalars lifted out, exported as CSV; bad envelopes set aside.
+
+    The rows whose envelope is unusable are published with their raw columns
+    and reason as the ``telemetry_flat_rejected`` table.
+    """
+    validated = tel.validate_readings(spread(raw(spark, root, "raw_telemetry")))
+    rejected = validated.where(F.col("reject_reason").isin("invalid_json", "missing_key")).select(
+        *tel.RAW_COLUMNS, "reject_reason")
+    publish_result(spark, "telemetry_flat_rejected", rejected)
+    return export_result(spark, "telemetry_flat", tel.flatten_readings(validated))
 
 
 def stage_telemetry(spark: SparkSession, root: str) -> DataFrame:
@@ -46,11 +54,16 @@ def components_on_several_aircraft(spark: SparkSession, root: str) -> DataFrame:
     return tel.components_on_several_aircraft(accepted(spark, root))
 
 
-def sensor_trends(spark: SparkSession, root: str) -> DataFrame:
+def trends_of(spark: SparkSession, root: str) -> DataFrame:
     """Trend columns per staged reading; repeats collapse inside the component windows."""
     return tr.sensor_trends(raw(spark, root, "raw_telemetry"), prepare=lambda r: tel.accepted_readings(spread(r)))
 
 
+def sensor_trends(spark: SparkSession, root: str) -> DataFrame:
+    """The trends, published as the ``int_sensor_trends`` table."""
+    return publish_result(spark, "int_sensor_trends", trends_of(spark, root))
+
+
 def latest_component_readings(spark: SparkSession, root: str) -> DataFrame:
     return tr.latest_component_readings(accepted(spark, root))
 
@@ -63,32 +76,43 @@ def degradation_funnel(spark: SparkSession, root: str) -> DataFrame:
     return rel.degradation_funnel(accepted(spark, root))
 
 
-def component_survival(spark: SparkSession, root: str) -> DataFrame:
+def survival_of(spark: SparkSession, root: str) -> DataFrame:
     return rel.component_survival(components(spark, root), accepted(spark, root))
 
 
+def component_survival(spark: SparkSession, root: str) -> DataFrame:
+    """The survival table, published as ``mart_component_survival``."""
+    return publish_result(spark, "mart_component_survival", survival_of(spark, root))
+
+
 def survival_curve(spark: SparkSession, root: str) -> DataFrame:
-    return rel.survival_curve(component_survival(spark, root))
+    return rel.survival_curve(survival_of(spark, root))
 
 
 def mtbf(spark: SparkSession, root: str) -> DataFrame:
-    return rel.mtbf(component_survival(spark, root))
+    return rel.mtbf(survival_of(spark, root))
 
 
-def maintenance_experiment(spark: SparkSession, root: str) -> DataFrame:
+def experiment_of(spark: SparkSession, root: str) -> DataFrame:
     return rel.maintenance_experiment(staged(spark, root), components(spark, root))
 
 
+def maintenance_experiment(spark: SparkSession, root: str) -> DataFrame:
+    """The experiment table, published as ``mart_maintenance_experiment``."""
+    return publish_result(spark, "mart_maintenance_experiment", experiment_of(spark, root))
+
+
 def experiment_rates(spark: SparkSession, root: str) -> DataFrame:
-    return rel.experiment_rates(maintenance_experiment(spark, root))
+    return rel.experiment_rates(experiment_of(spark, root))
 
 
 def experiment_overall(spark: SparkSession, root: str) -> DataFrame:
-    return rel.experiment_overall(maintenance_experiment(spark, root))
+    return rel.experiment_overall(experiment_of(spark, root))
 
 
 def high_risk_components(spark: SparkSession, root: str) -> DataFrame:
-    return rel.high_risk_components(staged(spark, root))
+    """Per-component risk figures, also exported as a header CSV folder."""
+    return export_result(spark, "high_risk_components", rel.high_risk_components(staged(spark, root)))
 
 
 def component_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -99,36 +123,46 @@ def component_features(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return rel.component_features(components(spark, root), staged(spark, root), as_of)
 
 
-def fleet_health(spark: SparkSession, root: str) -> DataFrame:
+def health_of(spark: SparkSession, root: str) -> DataFrame:
     return rel.fleet_health(staged(spark, root))
 
 
+def fleet_health(spark: SparkSession, root: str) -> DataFrame:
+    """Daily fleet health, also exported as a header CSV folder."""
+    return export_result(spark, "fleet_health", health_of(spark, root))
+
+
 def fleet_health_approx(spark: SparkSession, root: str) -> DataFrame:
     return rel.fleet_health(staged(spark, root), approximate=True)
 
 
 def fleet_health_mean(spark: SparkSession, root: str) -> DataFrame:
-    return rel.fleet_health_mean(fleet_health(spark, root))
+    return rel.fleet_health_mean(health_of(spark, root))
 
 
 def daily_critical_events(spark: SparkSession, root: str) -> DataFrame:
     return rel.daily_critical_events(staged(spark, root))
 
 
-def maintenance_costs(spark: SparkSession, root: str, lo=None, hi=None, prices=None) -> DataFrame:
+def costs_of(spark: SparkSession, root: str, lo=None, hi=None, prices=None) -> DataFrame:
     return rel.maintenance_costs(staged(spark, root), lo, hi, prices)
 
 
+def maintenance_costs(spark: SparkSession, root: str, lo=None, hi=None, prices=None) -> DataFrame:
+    """Per-aircraft costs over [lo, hi], also exported as a header CSV folder."""
+    return export_result(spark, "maintenance_costs", costs_of(spark, root, lo, hi, prices))
+
+
 def cost_tier_counts(spark: SparkSession, root: str) -> DataFrame:
-    return rel.cost_tier_counts(maintenance_costs(spark, root))
+    return rel.cost_tier_counts(costs_of(spark, root))
 
 
 def fleet_cost_totals(spark: SparkSession, root: str) -> DataFrame:
-    return rel.fleet_cost_totals(maintenance_costs(spark, root))
+    return rel.fleet_cost_totals(costs_of(spark, root))
 
 
 def cost_box_stats(spark: SparkSession, root: str) -> DataFrame:
-    return rel.cost_box_stats(maintenance_costs(spark, root))
+    return rel.cost_box_stats(costs_of(spark, root))
 
 
 def critical_count_describe(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.jobs import fleet, retail
-from fleetmart.jobs.common import accepted, raw
+from fleetmart.jobs.common import accepted, publish_result, raw
 from fleetmart.plans.telemetry import collapse_repeats
 from fleetmart.plans.trends import sensor_trends
 from fleetmart.plans import checks
@@ -13,11 +13,11 @@ from fleetmart.sources.schemas import SCHEMAS
 
 MODEL_JOBS = {
     "stg_telemetry": fleet.stage_telemetry, "stg_aircraft": fleet.stage_aircraft,
-    "stg_components": fleet.stage_components, "int_sensor_trends": fleet.sensor_trends,
+    "stg_components": fleet.stage_components, "int_sensor_trends": fleet.trends_of,
     "stg_customers": retail.stage_customers, "stg_locations": retail.stage_locations,
     "stg_order_items": retail.stage_order_items, "stg_orders": retail.stage_orders,
     "stg_products": retail.stage_products, "stg_supplies": retail.stage_supplies,
-    "customers": retail.customers_mart, "order_items": retail.order_items_mart, "orders": retail.orders_mart,
+    "customers": retail.customers_of, "order_items": retail.order_items_of, "orders": retail.orders_of,
 }
 
 
@@ -69,7 +69,11 @@ def money_invariant_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_suite(spark: SparkSession, root: str) -> DataFrame:
-    return checks.check_suite(spark, models(spark, root))
+    """One failure count per declared check, published as the ``check_report`` table.
+
+    Every check runs whatever the others find; a failing check is a row, not an error.
+    """
+    return publish_result(spark, "check_report", checks.check_suite(spark, models(spark, root)))
 
 
 def missing_cells_profile(spark: SparkSession, root: str) -> DataFrame:

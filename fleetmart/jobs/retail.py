@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.jobs.common import raw
+from fleetmart.jobs.common import publish_result, raw
 from fleetmart.plans import retail as rt
 
 
@@ -32,17 +32,32 @@ def stage_supplies(spark: SparkSession, root: str) -> DataFrame:
     return rt.stage_supplies(raw(spark, root, "raw_supplies"))
 
 
-def order_items_mart(spark: SparkSession, root: str) -> DataFrame:
+def order_items_of(spark: SparkSession, root: str) -> DataFrame:
     return rt.order_items_mart(stage_order_items(spark, root), stage_orders(spark, root),
                                stage_products(spark, root), stage_supplies(spark, root))
 
 
+def orders_of(spark: SparkSession, root: str) -> DataFrame:
+    return rt.orders_mart(stage_orders(spark, root), order_items_of(spark, root))
+
+
+def customers_of(spark: SparkSession, root: str) -> DataFrame:
+    return rt.customers_mart(stage_customers(spark, root), orders_of(spark, root))
+
+
+def order_items_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The order-line mart, published as the ``order_items`` table."""
+    return publish_result(spark, "order_items", order_items_of(spark, root))
+
+
 def orders_mart(spark: SparkSession, root: str) -> DataFrame:
-    return rt.orders_mart(stage_orders(spark, root), order_items_mart(spark, root))
+    """The order mart, published as the ``orders`` table."""
+    return publish_result(spark, "orders", orders_of(spark, root))
 
 
 def customers_mart(spark: SparkSession, root: str) -> DataFrame:
-    return rt.customers_mart(stage_customers(spark, root), orders_mart(spark, root))
+    """The customer mart, published as the ``customers`` table."""
+    return publish_result(spark, "customers", customers_of(spark, root))
 
 
 # ---------------------------------------------------------------------------
