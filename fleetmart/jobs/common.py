@@ -50,9 +50,13 @@ def publish_result(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def export_result(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as a header CSV folder in the workspace (replacing it whole) and return ``df``."""
+    """Compute ``df`` once into a stored table, export that as a header CSV folder, return the table.
+
+    The CSV folder in the workspace is replaced whole on every run.
+    """
     import posixpath
     from fleetmart.session import workspace
     from fleetmart.sources import write_csv
-    write_csv(df, posixpath.join(workspace(spark, "exports"), name))
-    return df
+    stored = publish_result(spark, name, df)
+    write_csv(stored, posixpath.join(workspace(spark, "exports"), name))
+    return stored
