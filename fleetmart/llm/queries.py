@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.llm import (byte_pairs, embedding_near_duplicates, metric_tree, mixture, near_duplicates, personal_data, secret_scan, spans,
-                           token_files)
+from fleetmart.llm import (byte_pairs, embedding_near_duplicates, metric_tree, mixture, near_duplicates, page_text, personal_data, secret_scan,
+                           spans, token_files, toxicity)
 from fleetmart.llm.stored import Run
 from fleetmart.session import run_folder
 
@@ -69,3 +69,25 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     # The sizes are needed again for each step, so the texts are read and counted only once.
     sized = run.store(table.select("doc_id", "source", mixture.word_count(F.col("text")).alias("size")), "sizes")
     return mixture.mixture(sized, size_col="size").select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> toxicity.Model:
+    """A model from the labels of the rows that are not held out."""
+    labels = _table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    return toxicity.train(_table(spark, folder, "documents") if docs is None else docs, labels)
+
+
+def held_out(doc_id: Column) -> Column:
+    """A third of all rows, by a checksum of the key; their labels only serve to measure."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, and which of them the model never learned from."""
+    scored = toxicity.toxicity(_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all pages."""
+    return page_text.page_texts(_table(spark, folder, "pages"))
