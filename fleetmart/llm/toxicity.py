@@ -24,8 +24,10 @@ from fleetmart.llm.batches import keyed_text, slices
 
 #: Bytes of a window, about; it ends with a word.
 WINDOW = 72
-#: Words in both dictionaries, and terms that set a class apart.
+#: Words in both dictionaries, and the most terms that set a class apart.
 COMMON, OWN = 3000, 80
+#: Such a term is in this many texts of its class, enough to expect as many in the other, and this many times as common.
+SEEN, APART = 8, 5
 LEVEL = 9
 
 
@@ -100,7 +102,7 @@ def dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
         per_class.append(seen)
     contents = []
     for (own, n), (other, m) in ((z := [(per_class[0], max(1, len(toxic))), (per_class[1], max(1, len(ordinary)))]), z[::-1]):
-        apart = {w: c / n * np.log((c + 0.5) / n / ((other[w] + 0.5) / m)) for w, c in own.items()}
+        apart = {w: c / n * np.log(ratio) for w, c in own.items() if min(c, c * m / n) >= SEEN and (ratio := (c + 0.5) / n / ((other[w] + 0.5) / m)) >= APART}
         contents.append(sorted(apart, key=lambda w: (-apart[w], w))[:OWN])
     marked = set(contents[0])
     base = [w for w, _ in sorted(common.items(), key=lambda x: (-x[1], x[0])) if w not in marked][:COMMON]
