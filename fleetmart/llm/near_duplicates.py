@@ -118,7 +118,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, te
     dealt = (units.join(sizes, "centre").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("centre", "doc_id", "block", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
-    sets = shingle_table(texts.join(units.select("doc_id").distinct(), "doc_id", "left_semi"), words)
+    # The keys of similar texts grow with the table, so they are never broadcast.
+    sets = shingle_table(texts.join(units.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), words)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         found = joining_links([np.frombuffer(s, np.uint64) for s in group.shingles], group.block.to_numpy(), percent)
