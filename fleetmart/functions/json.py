@@ -13,11 +13,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_json_object(text: Column) -> Column:
-    """Variant of ``text`` when it is a valid JSON object, else NULL."""
-    parsed = F.try_parse_json(text)
-    is_object = text.rlike(r"^[ \t\n\r]*\{")
-    return F.when(is_object, parsed)
+def is_json_object(text: Column) -> Column:
+    """Whether the whole of ``text`` is one valid JSON object; an object that repeats a key is not.
+
+    The parser stops after the first value. So it gets the text as the first of
+    two elements of an array, and both must come out.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",7]")))
+    whole = (F.try_variant_get(pair, "$[1]", "int") == 7) & F.variant_get(pair, "$[2]", "variant").isNull()
+    return F.coalesce(text.rlike(r"^[ \t\n\r]*\{") & whole, F.lit(False))
 
 
 def object_keys(text: Column) -> Column:
@@ -36,19 +40,6 @@ def text_fields(text: Column, fields) -> Column:
     return F.from_json(text, ", ".join(f"`{f}` string" for f in fields))
 
 
-def json_present(variant: Column, key: str) -> Column:
-    """True when ``key`` exists in the object, even if its value is JSON null."""
-    return F.variant_get(variant, f"$.{key}", "variant").isNotNull()
-
-
-def json_field(variant: Column, path: str, kind: str) -> Column:
-    """Typed lookup; NULL when the path is missing, JSON null or not castable.
-
-    A number written as a quoted string converts to the number.
-    """
-    return F.try_variant_get(variant, f"$.{path}", kind)
-
-
-def json_text(variant: Column, path: str) -> Column:
-    """The JSON text of a nested value (an object stays an object)."""
-    return F.to_json(F.variant_get(variant, f"$.{path}", "variant"))
+def json_number(text: Column) -> Column:
+    """Double of ``text`` when it is a number as JSON writes it, else NULL."""
+    return F.when(text.rlike(r"^-?\d+(\.\d+)?([eE][+-]?\d+)?\z"), text.try_cast("double"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # ISO date-time: 'T' or one space between date and time, seconds required,
 # optional fraction of up to six digits.
-ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # Placeholder for a NULL part of a surrogate key (the dbt-utils default).
 SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from fleetmart.jobs import fleet as fleet_jobs
 from fleetmart.plans import checks, reliability as rel, retail as rt, telemetry as tel, trends as tr
 from fleetmart.session import workspace
-from fleetmart.sources import publish_tables, publish_view, read_published, read_raw, write_csv
+from fleetmart.sources import Publication, publish_tables, publish_view, read_published, read_raw, write_csv
 
 QUARANTINE = "telemetry_quarantine"
+#: Dimension marts and the staging models that they hold unchanged.
+DIMENSIONS = {"locations": "stg_locations", "products": "stg_products", "supplies": "stg_supplies"}
 
 
 def _tables(spark: SparkSession) -> str:
@@ -46,7 +48,7 @@ def ingest_telemetry(spark: SparkSession, root: str, fmt: str = "parquet") -> Da
     try:
         staged = tel.collapse_repeats(tel.typed_readings(validated)).withColumn(
             "reading_date", F.to_date("reading_timestamp"))
-        publish_tables({"stg_telemetry": staged, QUARANTINE: tel.quarantined(validated)}, _tables(spark),
+        publish_tables({"stg_telemetry": tel.by_day(staged), QUARANTINE: tel.quarantined(validated)}, _tables(spark),
                        partition_by={"stg_telemetry": ["reading_date"]})
     finally:
         validated.unpersist()
@@ -80,10 +82,11 @@ def build_fleet_models(spark: SparkSession, root: str) -> DataFrame:
         "mart_component_survival": rel.component_survival(components, accepted),
         "mart_maintenance_experiment": rel.maintenance_experiment(staged, components),
     }
-    publish_tables(marts, tables)
     models = checks.Models({n: (lambda n=n: spark.table(n)) for n in views})
-    publish_tables({"fleet_check_report": checks.check_suite(spark, models)}, tables)
-    parts = [(n, spark.table(n)) for n in views] + [(n, read_published(spark, tables, n)) for n in marts]
+    publish_tables(marts | {"fleet_check_report": checks.check_suite(spark, models)}, tables)
+    for name in marts:
+        publish_view(read_published(spark, tables, name), name)
+    parts = [(n, spark.table(n)) for n in [*views, *marts]]
     return _counts(parts, "model")
 
 
@@ -106,17 +109,18 @@ def build_retail_models(spark: SparkSession, root: str) -> DataFrame:
     v = {n: spark.table(n) for n in views}
     tables = _tables(spark)
     items = rt.order_items_mart(v["stg_order_items"], v["stg_orders"], v["stg_products"], v["stg_supplies"])
-    publish_tables({"order_items": items}, tables)
-    orders = rt.orders_mart(v["stg_orders"], read_published(spark, tables, "order_items"))
-    publish_tables({"orders": orders}, tables)
-    customers = rt.customers_mart(v["stg_customers"], read_published(spark, tables, "orders"))
-    publish_tables({"customers": customers, "locations": v["stg_locations"], "products": v["stg_products"],
-                    "supplies": v["stg_supplies"]}, tables)
-    marts = ("order_items", "orders", "customers", "locations", "products", "supplies")
-    builders = {n: (lambda n=n: spark.table(n)) for n in views}
-    builders.update({n: (lambda n=n: read_published(spark, tables, n)) for n in ("order_items", "orders", "customers")})
-    publish_tables({"retail_check_report": checks.check_suite(spark, checks.Models(builders))}, tables)
-    parts = [(n, spark.table(n)) for n in views] + [(n, read_published(spark, tables, n)) for n in marts]
+    new = Publication(spark, tables)
+    marts = {"order_items": new.write("order_items", items)}
+    marts["orders"] = new.write("orders", rt.orders_mart(v["stg_orders"], marts["order_items"]))
+    marts["customers"] = new.write("customers", rt.customers_mart(v["stg_customers"], marts["orders"]))
+    for name, source in DIMENSIONS.items():
+        marts[name] = new.write(name, v[source])
+    for name, df in marts.items():
+        publish_view(df, name)
+    models = [*views, "order_items", "orders", "customers"]
+    new.write("retail_check_report", checks.check_suite(spark, checks.Models({n: (lambda n=n: spark.table(n)) for n in models})))
+    new.commit()
+    parts = [(n, spark.table(n)) for n in [*views, *marts]]
     return _counts(parts, "model")
 
 
@@ -124,9 +128,8 @@ def publish_dimension_marts(spark: SparkSession, root: str) -> DataFrame:
     """Locations, products and supplies published as tables, unchanged from staging."""
     staging = _retail_staging(spark, root)
     tables = _tables(spark)
-    names = {"locations": "stg_locations", "products": "stg_products", "supplies": "stg_supplies"}
-    publish_tables({mart: staging[stg] for mart, stg in names.items()}, tables)
-    return _counts([(m, read_published(spark, tables, m)) for m in names], "mart")
+    publish_tables({mart: staging[stg] for mart, stg in DIMENSIONS.items()}, tables)
+    return _counts([(m, read_published(spark, tables, m)) for m in DIMENSIONS], "mart")
 
 
 def export_fleet_analytics(spark: SparkSession, root: str) -> DataFrame:

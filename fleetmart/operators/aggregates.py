@@ -64,6 +64,13 @@ def bracketed_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: S
         F.lit(i).alias("i"), F.lit(float(p)).alias("p"),
         (F.col("_min") if lows[i] <= 0 else F.col("_e")[i]).alias("lo"),
         (F.col("_max") if highs[i] >= 1 else F.col("_e")[k + i]).alias("hi")) for i, p in enumerate(probs)]).alias("_b"))
+    # A sketch may miss the neighbour of a rank in a small group, so each bracket takes in the next value on either side.
+    edges = _join_groups(rows, bounds, by).groupBy(*by).agg(
+        *[F.max(F.when(F.col("_v") < F.col("_b")[i]["lo"], F.col("_v"))).alias(f"_lo{i}") for i in range(k)],
+        *[F.min(F.when(F.col("_v") > F.col("_b")[i]["hi"], F.col("_v"))).alias(f"_hi{i}") for i in range(k)])
+    bounds = _join_groups(bounds, edges, by).select(*by, "n", F.array(*[F.struct(
+        F.col("_b")[i]["i"].alias("i"), F.col("_b")[i]["p"].alias("p"), F.coalesce(f"_lo{i}", F.col("_b")[i]["lo"]).alias("lo"),
+        F.coalesce(f"_hi{i}", F.col("_b")[i]["hi"]).alias("hi")) for i in range(k)]).alias("_b"))
     tagged = _join_groups(rows, bounds, by)
     below = tagged.groupBy(*by).agg(*[F.count(F.when(F.col("_v") < F.col("_b")[i]["lo"], 1)).alias(f"_below{i}")
                                       for i in range(k)])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.functions import has_keys, object_keys, parse_iso_timestamp, parse_json_object, text_fields
+from fleetmart.functions import has_keys, is_json_object, json_number, object_keys, parse_iso_timestamp, text_fields
 
 # Keys every envelope must hold (a JSON null value counts as present).
 ENVELOPE_KEYS = ("sensor_readings", "alert_severity_score", "maintenance_protocol", "model", "operator", "base_location")
@@ -42,6 +42,9 @@ STAGED_COLUMNS = ("reading_id", "component_id", "aircraft_id", "component_type",
                   "flight_hours_at_reading", *SENSOR_METRICS, "alert_severity_score", "maintenance_protocol",
                   "model", "operator", "base_location")
 
+#: Files that one write makes for a day, at most.
+FILES_PER_DAY = 4
+
 REJECT_REASONS = ("invalid_json", "missing_key", "bad_timestamp")
 
 
@@ -53,7 +56,7 @@ def validate_readings(raw: DataFrame) -> DataFrame:
     """
     props = F.col("properties")
     checked = raw.select(
-        *raw.columns, parse_json_object(props).isNotNull().alias("_valid"),
+        *raw.columns, is_json_object(props).alias("_valid"),
         has_keys(object_keys(props), ENVELOPE_KEYS).alias("_complete"),
         text_fields(props, ENVELOPE_KEYS).alias("_env"),
         parse_iso_timestamp(F.col("timestamp")).alias("reading_timestamp"))
@@ -87,23 +90,22 @@ def flatten_telemetry(raw: DataFrame) -> DataFrame:
     return flatten_readings(validate_readings(raw))
 
 
-def rejected_envelopes(raw: DataFrame) -> DataFrame:
-    """Rows whose envelope is not usable, with their raw columns and reason."""
-    v = validate_readings(raw)
-    return v.where(F.col("reject_reason").isin("invalid_json", "missing_key")).select(*RAW_COLUMNS, "reject_reason")
-
-
 def typed_readings(validated: DataFrame) -> DataFrame:
     """Accepted rows in staged form; exact repeats are still present."""
     sensors = text_fields(F.col("_env.sensor_readings"), SENSOR_METRICS)
     ok = validated.where(F.col("reject_reason").isNull()).withColumn("_sensors", sensors)
-    metrics = [F.col(f"_sensors.{m}").try_cast("double").alias(m) for m in SENSOR_METRICS]
+    metrics = [json_number(F.col(f"_sensors.{m}")).alias(m) for m in SENSOR_METRICS]
     return ok.select(
         "reading_id", "component_id", "aircraft_id", "component_type", "status", "reading_timestamp",
         "flight_hours_at_reading", *metrics, *_envelope_scalars(),
     )
 
 
+def by_day(readings: DataFrame) -> DataFrame:
+    """Readings dealt out so that each ``reading_date`` is written by at most ``FILES_PER_DAY`` tasks."""
+    return readings.repartition("reading_date", F.pmod(F.xxhash64("reading_id"), F.lit(FILES_PER_DAY)))
+
+
 def quarantined(validated: DataFrame) -> DataFrame:
     """Rejected rows with their raw columns and reason."""
     return validated.where(F.col("reject_reason").isNotNull()).select(*RAW_COLUMNS, "reject_reason")
@@ -162,7 +164,7 @@ def orphan_readings(staged: DataFrame, components: DataFrame) -> DataFrame:
 
 def silent_components(components: DataFrame, readings: DataFrame) -> DataFrame:
     """Registered components with no staged reading (repeats do not matter here)."""
-    seen = readings.select("component_id")
+    seen = readings.select("component_id").distinct()  # a component may hold a large share of all readings
     return components.join(seen, "component_id", "left_anti").select(
         "component_id", "aircraft_id", "component_type", "install_date")
 

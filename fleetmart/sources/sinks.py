@@ -1,25 +1,32 @@
 """Writers: CSV and JSON Lines exports, views, and tables replaced whole and atomically.
 
-A published table is a folder of immutable versions plus a ``_LATEST`` pointer.
-A rebuild writes a new version and then swaps the pointer with a file-system
-rename, so readers see either the previous table or the new one, never a
-half-written one, and a failed rebuild leaves the previous table in place.
+A published table is a folder of immutable versions. One manifest in the root
+folder names the current version of every table. A rebuild writes new versions of
+all the tables it changes and then replaces the manifest by a single overwriting
+rename, so readers see either all the previous tables or all the new ones, and a
+run that stops at any point leaves one or the other. One writer at a time may
+publish under a root.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_LATEST"
+MANIFEST = "_TABLES"
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Export with a header row and no index column, replacing an earlier export whole."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Export with a header row and no index column, replacing an earlier export whole.
+
+    Quotes inside a text are doubled and padding stays, as CSV readers expect.
+    """
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
@@ -35,74 +42,68 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+def _hadoop_path(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath = _fs(spark, path)
-    tmp = spark._jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
+def _versions(spark: SparkSession, root: str) -> dict[str, str]:
+    """The current version of every table published under ``root``."""
+    fs, jpath = _hadoop_path(spark, posixpath.join(root, MANIFEST))
+    if not fs.exists(jpath):
+        return {}
+    stream = fs.open(jpath)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def _replace_manifest(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
+    fs, new = _hadoop_path(spark, posixpath.join(root, f"{MANIFEST}.{uuid.uuid4().hex}"))
+    out = fs.create(new, True)
+    out.write(bytearray(json.dumps(versions, sort_keys=True).encode()))
     out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    if not fs.rename(tmp, jpath):
-        raise IOError(f"could not publish pointer {path}")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    overwrite[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    target = fs.makeQualified(hadoop.Path(posixpath.join(root, MANIFEST)))
+    hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(fs.makeQualified(new), target, overwrite)
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line.strip() if line else None
+class Publication:
+    """New versions of related tables, which ``commit`` makes current all at once."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self.written = spark, root, {}
 
-def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Rebuild table ``name`` under ``root`` in full and publish it atomically.
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Store a new version of table ``name`` and return it; readers don't see it yet."""
+        version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        target = posixpath.join(self.root, name, version)
+        df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(target)
+        self.written[name] = version
+        return self.spark.read.schema(df.schema).parquet(target)
 
-    Returns the folder of the new version.
-    """
-    table_dir = posixpath.join(root, name)
-    version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    target = posixpath.join(table_dir, version)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    _write_text(df.sparkSession, posixpath.join(table_dir, POINTER), version)
-    return target
-
-
-def publish_tables(tables: dict[str, DataFrame], root: str,
-                   partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
-    """Rebuild several tables, writing every new version before swapping any pointer.
-
-    A failure while writing leaves all previous tables in place.
-    ``partition_by`` maps a table name to its partition columns.
-    """
-    written = {}
+    def commit(self) -> None:
+        _replace_manifest(self.spark, self.root, _versions(self.spark, self.root) | self.written)
+
+
+def publish_tables(tables: dict[str, DataFrame], root: str, partition_by: dict[str, list[str]] | None = None) -> None:
+    """Rebuild several tables and swap them in together; ``partition_by`` maps names to partition columns."""
+    new = Publication(next(iter(tables.values())).sparkSession, root)
     for name, df in tables.items():
-        version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        target = posixpath.join(root, name, version)
-        writer = df.write.mode("errorifexists")
-        if partition_by and partition_by.get(name):
-            writer = writer.partitionBy(*partition_by[name])
-        writer.parquet(target)
-        written[name] = version
-    for name, version in written.items():
-        _write_text(tables[name].sparkSession, posixpath.join(root, name, POINTER), version)
-    return {name: posixpath.join(root, name, v) for name, v in written.items()}
+        new.write(name, df, (partition_by or {}).get(name))
+    new.commit()
+
+
+def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> None:
+    """Rebuild table ``name`` under ``root`` in full and publish it atomically."""
+    publish_tables({name: df}, root, {name: partition_by or []})
 
 
 def published_path(spark: SparkSession, root: str, name: str) -> str | None:
-    version = _read_text(spark, posixpath.join(root, name, POINTER))
+    version = _versions(spark, root).get(name)
     return posixpath.join(root, name, version) if version else None
 
 

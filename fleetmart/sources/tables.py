@@ -37,10 +37,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_raw(spark, root, name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Header CSV with quoted fields; ``True``/``False`` parse as booleans."""
+#: What the CSV parser puts for a field without characters, so that a quoted empty text stays one.
+ABSENT = "\ue000"
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """Header CSV with quoted fields; ``True``/``False`` parse as booleans.
+
+    Texts may hold line breaks unless ``multi_line`` is off, which lets Spark
+    split large files.
+    """
     return (spark.read.schema(schema).option("header", True).option("quote", '"')
-            .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+            .option("escape", '"').option("multiLine", multi_line).option("nullValue", ABSENT).option("mode", "PERMISSIVE").csv(path))
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -24,6 +24,7 @@ import posixpath
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetmart.plans import reliability as rel
 from fleetmart.plans import telemetry as tel
@@ -39,14 +40,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def _staged_days(spark: SparkSession, tables: str, days: list, before_batch: int | None) -> DataFrame | None:
-    path = posixpath.join(tables, STAGED)
-    if not _exists(spark, path) or not days:
-        return None
-    rows = spark.read.option("basePath", path).parquet(path).where(F.col("reading_date").isin(days))
-    if before_batch is not None:
-        rows = rows.where(F.col("batch") < before_batch)
-    return rows
+def _read(spark: SparkSession, tables: str, name: str, schema: StructType) -> DataFrame:
+    """A table with a declared schema; it may be missing, or its batches may hold no rows at all."""
+    path = posixpath.join(tables, name)
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
+def _staged(spark: SparkSession, tables: str) -> DataFrame:
+    columns = tel.stage_telemetry(spark.createDataFrame([], RAW_TELEMETRY)).schema.fields
+    return _read(spark, tables, STAGED, StructType([*columns]).add("batch", "integer").add("reading_date", "date"))
 
 
 def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: str, health: bool) -> None:
@@ -59,13 +63,12 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: st
             "reading_date", F.to_date("reading_timestamp"))
         # The days of one batch: bounded by the calendar, not by the row count.
         days = [r["reading_date"] for r in fresh.select("reading_date").distinct().collect()]
-        earlier = _staged_days(spark, tables, days, batch_id)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select("reading_date", "reading_id"), ["reading_date", "reading_id"], "left_anti")
-        fresh.write.mode("overwrite").partitionBy("reading_date").parquet(
+        earlier = _staged(spark, tables).where(F.col("reading_date").isin(days) & (F.col("batch") < batch_id))
+        fresh = fresh.join(earlier.select("reading_date", "reading_id"), ["reading_date", "reading_id"], "left_anti")
+        tel.by_day(fresh).write.mode("overwrite").partitionBy("reading_date").parquet(
             posixpath.join(tables, STAGED, f"batch={batch_id}"))
         if health and days:
-            touched = _staged_days(spark, tables, days, batch_id + 1)
+            touched = _staged(spark, tables).where(F.col("reading_date").isin(days) & (F.col("batch") <= batch_id))
             daily = rel.fleet_health(touched.drop("batch", "reading_date"))
             (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
              .parquet(posixpath.join(tables, HEALTH)))
@@ -88,15 +91,15 @@ def start_telemetry_stream(
 
 def staged_table(spark: SparkSession, tables: str) -> DataFrame:
     """The staged readings written so far, in staged column order."""
-    path = posixpath.join(tables, STAGED)
-    return spark.read.option("basePath", path).parquet(path).select(*tel.STAGED_COLUMNS)
+    return _staged(spark, tables).select(*tel.STAGED_COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, tables: str) -> DataFrame:
-    path = posixpath.join(tables, QUARANTINE)
-    return spark.read.option("basePath", path).parquet(path).select(*tel.RAW_COLUMNS, "reject_reason")
+    schema = StructType([*RAW_TELEMETRY.fields]).add("reject_reason", "string").add("batch", "integer")
+    return _read(spark, tables, QUARANTINE, schema).select(*tel.RAW_COLUMNS, "reject_reason")
 
 
 def health_table(spark: SparkSession, tables: str) -> DataFrame:
-    return spark.read.parquet(posixpath.join(tables, HEALTH)).select(
+    health = rel.fleet_health(staged_table(spark, tables).limit(0)).schema
+    return _read(spark, tables, HEALTH, health).select(
         "date", "health_ratio", "aircraft_with_alerts", "fleet_avg_severity", "total_components_monitored")
