@@ -132,6 +132,11 @@ def fleet_health(spark: SparkSession, root: str) -> DataFrame:
     return export_result(spark, "fleet_health", health_of(spark, root))
 
 
+def fleet_health_by_operator(spark: SparkSession, root: str) -> DataFrame:
+    """Daily health of each operator's readings at each base, also exported as a header CSV folder."""
+    return export_result(spark, "fleet_health_by_operator", rel.fleet_health(staged(spark, root), by=("operator", "base_location")))
+
+
 def fleet_health_approx(spark: SparkSession, root: str) -> DataFrame:
     return rel.fleet_health(staged(spark, root), approximate=True)
 

@@ -181,8 +181,8 @@ def component_features(components: DataFrame, readings: DataFrame, as_of=None) -
         F.datediff(as_of_col, F.to_date("last_reading")).cast("bigint").alias("recency_days"))
 
 
-def fleet_health(readings: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
-    """Per reading date: share of monitored components reporting NORMAL, alerting aircraft, mean severity.
+def fleet_health(readings: DataFrame, approximate: bool = False, rsd: float = 0.01, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per reading date, and per value of the columns ``by``: share of monitored components reporting NORMAL, alerting aircraft, mean severity.
 
     Readings are first reduced to one row per (day, component, aircraft); the
     distinct counts then run over that reduced table. With ``approximate``,
@@ -190,7 +190,7 @@ def fleet_health(readings: DataFrame, approximate: bool = False, rsd: float = 0.
     distinct counts; the mean severity stays exact.
     """
     day = F.to_date("reading_timestamp").alias("date")
-    reduced = readings.groupBy(day, "component_id", "aircraft_id").agg(
+    reduced = readings.groupBy(day, *by, "component_id", "aircraft_id").agg(
         F.max(_is("NORMAL").cast("int")).alias("_normal"),
         F.max(F.col("status").isin(*ALERTS).cast("int")).alias("_alert"),
         F.sum("alert_severity_score").alias("_sev_sum"), F.count("alert_severity_score").alias("_sev_n"))
@@ -200,13 +200,13 @@ def fleet_health(readings: DataFrame, approximate: bool = False, rsd: float = 0.
     else:
         def distinct(c):
             return F.count_distinct(c)
-    daily = reduced.groupBy("date").agg(
+    daily = reduced.groupBy("date", *by).agg(
         distinct(F.col("component_id")).alias("total_components_monitored"),
         distinct(F.when(F.col("_normal") == 1, F.col("component_id"))).alias("_normal_components"),
         distinct(F.when(F.col("_alert") == 1, F.col("aircraft_id"))).alias("aircraft_with_alerts"),
         F.try_divide(F.sum("_sev_sum").cast("double"), F.sum("_sev_n").cast("double")).alias("fleet_avg_severity"))
     return daily.select(
-        "date", safe_ratio(F.col("_normal_components"), F.col("total_components_monitored")).alias("health_ratio"),
+        "date", *by, safe_ratio(F.col("_normal_components"), F.col("total_components_monitored")).alias("health_ratio"),
         F.col("aircraft_with_alerts").cast("bigint").alias("aircraft_with_alerts"), "fleet_avg_severity",
         F.col("total_components_monitored").cast("bigint").alias("total_components_monitored"))
 

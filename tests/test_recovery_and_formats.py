@@ -98,3 +98,19 @@ def test_marts_answer_sql(spark, odd):
     builds.build_retail_models(spark, odd)
     best = spark.sql("WITH t AS (SELECT customer_id, count(*) AS n FROM orders GROUP BY customer_id) SELECT max(n) FROM t").first()[0]
     assert best >= 1 and spark.sql("SELECT * FROM mart_component_survival").count() == read_raw(spark, odd, "raw_components").count()
+
+
+def test_health_by_operator_equals_pandas(spark, odd):
+    from fleetmart.jobs import fleet
+
+    keys = ["date", "operator", "base_location"]
+    rows = fleet.stage_telemetry(spark, odd).toPandas()
+    rows["date"] = rows.reading_timestamp.dt.date
+    groups = {tuple(None if isinstance(k, float) else k for k in key): g for key, g in rows.groupby(keys, dropna=False)}
+    found = fleet.fleet_health_by_operator(spark, odd).collect()
+    assert len(found) == len(groups)
+    for r in found:
+        g = groups[r.date, r.operator, r.base_location]
+        total = g.component_id.nunique()
+        assert r.total_components_monitored == total and abs(r.health_ratio - g[g.status == "NORMAL"].component_id.nunique() / total) < 1e-12
+        assert r.aircraft_with_alerts == g[g.status.isin(["WARNING", "CRITICAL"])].aircraft_id.nunique()
