@@ -33,10 +33,21 @@ LAYOUTS = (
     f"<body><div role='navigation'>{MENU}</div><div role='main'><h1>{{main}}</h1>{PARAGRAPHS}<div>{{main}}</div></div><div class='promo'><h3>{{link}}</h3><p>{{other}}</p></div>"
     "<div role='contentinfo'><p>{other}</p></div>",
     f"<div><div>{MENU}</div><div><h1>{{main}}</h1>{PARAGRAPHS}</div><div><a href='/'>{{link}}</a> <a href='/'>{{link}}</a></div></div><div class='copyright'>{{other}}</div>",
+    f"<main><h1>{{main}}</h1>{PARAGRAPHS}<aside class='notice'>{{other}}</aside><p>{{main}}</p><section id='comments'><h2>{{link}}</h2><p>{{other}}</p><p>{{other}}</p></section></main>"
+    "<footer>{other}</footer>",
+    f"<article><h1>{{main}}</h1>{PARAGRAPHS}<ul><li>{{main}}</li></ul><form><label>{{link}}</label><p>{{other}}</p></form><p>{{main}}</p><div class='newsletter'>{{other}}</div></article>"
+    "<ul class='comments'><li>{other}</li><li>{other}</li></ul>",
+    f"<div class='page'><nav><a href='/'>{{link}}</a></nav><div class='article'>{PARAGRAPHS}<div class='comments'><p>{{other}}</p><p>{{other}}</p></div></div></div>",
+    f"<article><h1>{{main}}</h1>{PARAGRAPHS}<p><a href='/'>{{main}}</a></p><p>{{main}} <a href='/'>{{link}}</a></p><div class='comments'><div><p>{{other}}</p></div></div></article>",
+    f"<div role='banner'>{{link}}</div><div><div>{PARAGRAPHS}</div></div><div class='sidebar'><p>{{other}}</p></div>",
+    f"<div><div><h2>{{main}}</h2>{PARAGRAPHS}<p><a href='/'>{{main}}</a></p></div></div><div><form><p>{{other}}</p><button>{{link}}</button></form></div>",
+    f"<h1>{{main}}</h1>{PARAGRAPHS}",
+    PARAGRAPHS,
+    "{main}",
 )
 
 
-def labelled_pages(count: int = 160, seed: int = 5) -> list[str]:
+def labelled_pages(count: int = 340, seed: int = 5) -> list[str]:
     rng = random.Random(seed)
     words = ["ra", "solen", "mitar", "do", "vekin", "pelora", "tun", "issa", "gravo", "en"]
 

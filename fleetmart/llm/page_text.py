@@ -152,18 +152,16 @@ def marginals(scores: np.ndarray, parents: np.ndarray, depths: np.ndarray, pairs
 
 @lru_cache(maxsize=1)
 def train(steps: int = 150) -> Model:
-    """Ascent on the likelihood of the labelled pages; an element counts as content if most text runs in it do."""
+    """Ascent on the likelihood of the labelled pages; an element counts as content if it holds any article text."""
     trees = Trees()
     for page in labelled_pages():
         parse(page, trees)
     parents, depths = np.array(trees.parents), np.array(trees.depths)
-    votes = np.zeros(len(parents))
-    for i, text in trees.texts.items():
-        votes[i] = 1 if MARK in text else -1
+    truth = np.zeros(len(parents), int)
+    truth[[i for i, text in trees.texts.items() if MARK in text]] = 1
     for i in range(len(parents) - 1, 0, -1):
         if parents[i] >= 0:
-            votes[parents[i]] += votes[i]
-    truth = (votes > 0).astype(int)
+            truth[parents[i]] |= truth[i]
     names = sorted({f for fs in trees.features for f in fs})
     place = {f: i for i, f in enumerate(names)}
     nodes = np.repeat(np.arange(len(parents)), [len(f) for f in trees.features])

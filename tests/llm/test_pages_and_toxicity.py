@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from fleetmart.llm.page_layouts import MARK, labelled_pages
 from fleetmart.llm.page_text import Trees, main_texts, page_texts, parse, train
@@ -51,3 +52,16 @@ def test_toxicity_of_unseen_texts(spark):
     assert kept.columns == docs.columns and kept.count() == sum(s < 0.7 for s in score.values())
     assert toxicity(docs.limit(0), model).count() == 0
     assert toxicity(docs, train_toxicity(docs, docs.limit(0).select("doc_id", "toxic"))).where("score = 0.5").count() == len(rows) + 2
+
+
+# Pages made up for this test, in layouts that the model was not trained on.
+@pytest.mark.parametrize("page, text", [
+    ("<main><h1>Pumps</h1><p>One two three.</p><aside class=notice>Cookies</aside><p>Four.</p>"
+     "<section id=comments><h2>Comments</h2><p>I like this very much, thanks for writing it.</p></section></main>", "Pumps\nOne two three.\nFour."),
+    ("<article><h1>Pumps</h1><ul><li>first</li></ul><form><label>Email</label><input></form></article>", "Pumps\nfirst"),
+    ("<article><p>Body.</p><aside><p>An aside of some words in the article.</p></aside><p><a href='/b'>All linked</a></p></article>", "Body.\nAll linked"),
+    ("<div role='banner'>Site</div><div><p>Paragraph one is here.</p></div><div class='sidebar'><p>Related words</p></div>", "Paragraph one is here."),
+    ("just text without any markup", "just text without any markup"),
+])
+def test_main_text_in_other_layouts(page, text):
+    assert main_texts([page], train()) == [text]
