@@ -41,13 +41,15 @@ LAYOUTS = (
     f"<article><h1>{{main}}</h1>{PARAGRAPHS}<p><a href='/'>{{main}}</a></p><p>{{main}} <a href='/'>{{link}}</a></p><div class='comments'><div><p>{{other}}</p></div></div></article>",
     f"<div role='banner'>{{link}}</div><div><div>{PARAGRAPHS}</div></div><div class='sidebar'><p>{{other}}</p></div>",
     f"<div><div><h2>{{main}}</h2>{PARAGRAPHS}<p><a href='/'>{{main}}</a></p></div></div><div><form><p>{{other}}</p><button>{{link}}</button></form></div>",
+    f"<div class='header'>{{link}}</div><div>{PARAGRAPHS}</div><div class='footer'><p>{{other}}</p></div>",
+    f"<div class='sidebar'>{MENU}</div><div>{PARAGRAPHS}</div>",
     f"<h1>{{main}}</h1>{PARAGRAPHS}",
     PARAGRAPHS,
     "{main}",
 )
 
 
-def labelled_pages(count: int = 340, seed: int = 5) -> list[str]:
+def labelled_pages(count: int = 380, seed: int = 5) -> list[str]:
     rng = random.Random(seed)
     words = ["ra", "solen", "mitar", "do", "vekin", "pelora", "tun", "issa", "gravo", "en"]
 
@@ -59,5 +61,6 @@ def labelled_pages(count: int = 340, seed: int = 5) -> list[str]:
     pages = []
     for i in range(count):
         layout = LAYOUTS[i % len(LAYOUTS)].replace(PARAGRAPHS, "<p>{main}</p>" * rng.choice([1, 1, 2, 4]))
-        pages.append("<html><body>" + re.sub(r"\{(main|other|link)\}", lambda m: fill[m[1]](), layout) + "</body></html>")
+        body = re.sub(r"\{(main|other|link)\}", lambda m: fill[m[1]](), layout)
+        pages.append(body if rng.random() < 0.4 else f"<html><body>{body}</body></html>")
     return pages
