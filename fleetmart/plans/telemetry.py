@@ -42,9 +42,6 @@ STAGED_COLUMNS = ("reading_id", "component_id", "aircraft_id", "component_type",
                   "flight_hours_at_reading", *SENSOR_METRICS, "alert_severity_score", "maintenance_protocol",
                   "model", "operator", "base_location")
 
-#: Files that one write makes for a day, at most.
-FILES_PER_DAY = 4
-
 REJECT_REASONS = ("invalid_json", "missing_key", "bad_timestamp")
 
 
@@ -102,8 +99,8 @@ def typed_readings(validated: DataFrame) -> DataFrame:
 
 
 def by_day(readings: DataFrame) -> DataFrame:
-    """Readings dealt out so that each ``reading_date`` is written by at most ``FILES_PER_DAY`` tasks."""
-    return readings.repartition("reading_date", F.pmod(F.xxhash64("reading_id"), F.lit(FILES_PER_DAY)))
+    """Readings dealt out by ``reading_date`` for writing: one task a day, several only for days of much data."""
+    return readings.hint("rebalance", F.col("reading_date"))
 
 
 def quarantined(validated: DataFrame) -> DataFrame:
