@@ -14,7 +14,8 @@ from fleetmart.sources import publish_table
 
 
 def failure_labels(spark: SparkSession, root: str) -> DataFrame:
-    return ex.failure_labels(fleet.component_outcomes(spark, root))
+    # The labels read the outcomes twice: for the threshold of each type, and for the components.
+    return ex.failure_labels(fleet.component_outcomes(spark, root).checkpoint(eager=True))
 
 
 def protocol_label_crosstab(spark: SparkSession, root: str) -> DataFrame:

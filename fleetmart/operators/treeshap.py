@@ -1,17 +1,21 @@
-"""Path-dependent TreeSHAP (Lundberg et al., 2020, Algorithm 2) for Spark tree ensembles.
+"""Path-dependent tree attributions (Lundberg et al., 2020) for Spark tree ensembles.
 
 Spark saves a fitted ensemble as Parquet node tables (split feature,
 threshold, children, leaf value and training count per node). Those tables
-are model-sized, so they are read once, broadcast, and the attributions of
-the scored rows are computed in ``mapInPandas`` on the executors.
+are model-sized, so they are read once. What a leaf adds to a row depends only on
+which of its path's features lead there, so that is tabled once per leaf, and
+whole batches of rows look it up on the executors.
 """
 
 from __future__ import annotations
 
 import posixpath
+from dataclasses import dataclass
+from math import factorial
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,62 +45,65 @@ def load_trees(spark: SparkSession, model, folder: str) -> list[dict]:
     return trees
 
 
-def _extend(m, pz, po, pi):
-    depth = len(m)
-    m = [e[:] for e in m] + [[pi, pz, po, 1.0 if depth == 0 else 0.0]]
-    for i in range(depth - 1, -1, -1):
-        m[i + 1][3] += po * m[i][3] * (i + 1) / (depth + 1)
-        m[i][3] = pz * m[i][3] * (depth - i) / (depth + 1)
-    return m
-
-
-def _unwind(m, i):
-    last = len(m) - 1
-    n = m[last][3]
-    z, o = m[i][1], m[i][2]
-    m = [e[:] for e in m]
-    for j in range(last - 1, -1, -1):
-        if o != 0:
-            t = m[j][3]
-            m[j][3] = n * (last + 1) / ((j + 1) * o)
-            n = t - m[j][3] * z * (last - j) / (last + 1)
-        else:
-            m[j][3] = m[j][3] * (last + 1) / (z * (last - j))
-    for j in range(i, last):
-        m[j][0], m[j][1], m[j][2] = m[j + 1][0], m[j + 1][1], m[j + 1][2]
-    return m[:last]
-
-
-def tree_shap(x, tree: dict, phi: np.ndarray, scale: float = 1.0) -> None:
-    """Add one tree's path-dependent Shapley values for input ``x`` (times ``scale``) to ``phi``."""
-    left, right, feat = tree["left"], tree["right"], tree["feature"]
-    thr, value, cover = tree["threshold"], tree["value"], tree["cover"]
-
-    def recurse(j, m, pz, po, pi):
-        m = _extend(m, pz, po, pi)
-        if left[j] < 0:
-            for i in range(1, len(m)):
-                w = sum(e[3] for e in _unwind(m, i))
-                phi[m[i][0]] += scale * w * (m[i][2] - m[i][1]) * value[j]
-            return
-        d = feat[j]
-        hot, cold = (left[j], right[j]) if x[d] <= thr[j] else (right[j], left[j])
-        iz = io = 1.0
-        k = next((i for i in range(1, len(m)) if m[i][0] == d), None)
-        if k is not None:
-            iz, io = m[k][1], m[k][2]
-            m = _unwind(m, k)
-        recurse(hot, m, iz * cover[hot] / cover[j], io, d)
-        recurse(cold, m, iz * cover[cold] / cover[j], 0.0, d)
-
-    recurse(0, [], 1.0, 1.0, -1)
-
-
-def predict_tree(x, tree: dict) -> float:
-    j = 0
-    while tree["left"][j] >= 0:
-        j = tree["left"][j] if x[tree["feature"][j]] <= tree["threshold"][j] else tree["right"][j]
-    return tree["value"][j]
+@dataclass(frozen=True)
+class Leaf:
+    """A leaf's path: per split feature the interval that leads here, and the leaf's share of each row.
+
+    ``shares[p]`` holds the Shapley values of the path's features for rows whose
+    matching features are the bits of ``p``.
+    """
+
+    features: np.ndarray
+    above: np.ndarray
+    up_to: np.ndarray
+    value: float
+    shares: np.ndarray
+
+
+def _leaf(path: dict[int, tuple[float, float, float]], value: float) -> Leaf:
+    """``path`` gives per feature its interval and the share of training rows that follow it unseen."""
+    d = len(path)
+    above, up_to, unseen = np.array([*path.values()]).reshape(d, 3).T
+    match = (np.arange(2 ** d)[:, None] >> np.arange(d)) & 1
+    order = np.array([factorial(s) * factorial(d - 1 - s) / factorial(d) for s in range(d)])
+    shares = np.zeros((2 ** d, d))
+    for i in range(d):
+        # Summed weights of the coalitions of the other features, by size.
+        sums = np.zeros((2 ** d, d))
+        sums[:, 0] = 1.0
+        for k in range(d):
+            if k != i:
+                joined = sums[:, :-1] * match[:, [k]]
+                sums = sums * unseen[k]
+                sums[:, 1:] += joined
+        shares[:, i] = value * (match[:, i] - unseen[i]) * (sums @ order)
+    return Leaf(np.array([*path], dtype=np.int64), above, up_to, value, shares)
+
+
+def tree_leaves(tree: dict) -> list[Leaf]:
+    """The leaves of one tree with their tables; their size follows the depth, not the rows to explain."""
+    leaves, todo = [], [(0, {})]
+    while todo:
+        j, path = todo.pop()
+        if tree["left"][j] < 0:
+            leaves.append(_leaf(path, tree["value"][j]))
+            continue
+        f, cut = tree["feature"][j], tree["threshold"][j]
+        lo, hi, unseen = path.get(f, (-np.inf, np.inf, 1.0))
+        for child, interval in ((tree["left"][j], (lo, min(hi, cut))), (tree["right"][j], (max(lo, cut), hi))):
+            todo.append((child, path | {f: (*interval, unseen * tree["cover"][child] / tree["cover"][j])}))
+    return leaves
+
+
+def explain_rows(x: np.ndarray, leaves: list[Leaf]) -> tuple[np.ndarray, np.ndarray]:
+    """Shapley values (rows by features) and the tree's output for all rows of ``x`` at once."""
+    phi, output = np.zeros(x.shape), np.zeros(len(x))
+    for leaf in leaves:
+        own = x[:, leaf.features]
+        pattern = ((own > leaf.above) & (own <= leaf.up_to)) @ (1 << np.arange(len(leaf.features)))
+        phi[:, leaf.features] += leaf.shares[pattern]
+        output += leaf.value * (pattern == 2 ** len(leaf.features) - 1)
+    return phi, output
 
 
 def expected_value(tree: dict) -> float:
@@ -122,28 +129,26 @@ def ensemble_attributions(
     ``scale`` converts the ensemble output to the reported unit (2 for the
     log-odds of Spark's boosted classifier, whose margin is half the log-odds).
     """
-    spark = rows.sparkSession
     used = split_features(trees)
+    place = {f: i for i, f in enumerate(used)}
     base = scale * sum(w * expected_value(t) for t, w in zip(trees, weights))
-    shared = spark.sparkContext.broadcast({"trees": trees, "weights": list(weights), "used": used,
-                                           "names": list(names), "base": base, "scale": scale})
+    tables = [(scale * w, tree_leaves(t | {"feature": [place.get(f, -1) for f in t["feature"]]})) for t, w in zip(trees, weights)]
+    shared = rows.sparkSession.sparkContext.broadcast(tables)
+    used_names = [names[f] for f in used]
 
     def explain(batches):
-        spec = shared.value
         for pdf in batches:
-            out = []
-            for k, x in zip(pdf[key], pdf["_x"]):
-                x = list(x)
-                phi = np.zeros(len(x))
-                margin = 0.0
-                for t, w in zip(spec["trees"], spec["weights"]):
-                    tree_shap(x, t, phi, w * spec["scale"])
-                    margin += w * predict_tree(x, t)
-                margin *= spec["scale"]
-                for f in spec["used"]:
-                    out.append((k, spec["names"][f], float(x[f]), float(phi[f]), spec["base"], margin))
-            yield pd.DataFrame(out, columns=[key, "feature", "feature_value", "attribution", "base_value", "margin"])
-
-    from pyspark.ml.functions import vector_to_array
+            x = np.array(pdf["_x"].tolist(), dtype=float).reshape(len(pdf), len(used))
+            phi, margin = np.zeros(x.shape), np.zeros(len(x))
+            for weight, leaves in shared.value:
+                part, output = explain_rows(x, leaves)
+                phi += weight * part
+                margin += weight * output
+            yield pd.DataFrame({key: np.repeat(pdf[key].to_numpy(), len(used)), "feature": np.tile(np.array(used_names, dtype=object), len(x)),
+                                "feature_value": x.ravel(), "attribution": phi.ravel(), "base_value": base,
+                                "margin": np.repeat(margin, len(used))})
+
+    # Only the features that some tree splits on leave the vector.
+    columns = vector_to_array(F.col(features_col))
     schema = f"{key} string, feature string, feature_value double, attribution double, base_value double, margin double"
-    return rows.select(key, vector_to_array(F.col(features_col)).alias("_x")).mapInPandas(explain, schema)
+    return rows.select(key, F.array(*[columns[f] for f in used]).cast("array<double>").alias("_x")).mapInPandas(explain, schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.operators import ml, stats
 from fleetmart.operators.splits import random_split, stratified_split
-from fleetmart.operators.treeshap import expected_value, predict_tree, tree_shap
+from fleetmart.operators.treeshap import expected_value, explain_rows, tree_leaves
 from fleetmart.plans import experiment as ex
 from fleetmart.plans import forecast as fc
 from fleetmart.plans import models as md
@@ -142,13 +142,19 @@ def test_tree_shap_equals_brute_force_shapley():
     tree = {"left": [1, 3, 5, -1, -1, -1, -1], "right": [2, 4, 6, -1, -1, -1, -1],
             "feature": [0, 1, 0, -1, -1, -1, -1], "threshold": [0.5, 1.5, 2.5, 0, 0, 0, 0],
             "value": [0, 0, 0, 1.0, -2.0, 3.0, 0.5], "cover": [100, 60, 40, 45, 15, 10, 30]}
-    for x in ([0.0, 1.0, 9.0], [0.0, 2.0, 0.0], [1.0, 0.0, 0.0], [3.0, 5.0, 1.0]):
-        phi = np.zeros(3)
-        tree_shap(x, tree, phi)
+    rows = [[0.0, 1.0, 9.0], [0.0, 2.0, 0.0], [1.0, 0.0, 0.0], [3.0, 5.0, 1.0], [0.5, 1.5, 0.0], [2.5, 0.0, 0.0]]
+    attributions, outputs = explain_rows(np.array(rows), tree_leaves(tree))
+    for x, phi, output, leaf in zip(rows, attributions, outputs, (1.0, -2.0, 3.0, 0.5, 1.0, 3.0)):
         brute = _brute_shap(x, tree)
         for f, v in brute.items():
             assert phi[f] == pytest.approx(v)
-        assert expected_value(tree) + phi.sum() == pytest.approx(predict_tree(x, tree))
+        assert output == leaf and expected_value(tree) + phi.sum() == pytest.approx(leaf)
+
+
+def test_single_leaf_tree_attributes_nothing():
+    tree = {"left": [-1], "right": [-1], "feature": [-1], "threshold": [0], "value": [0.7], "cover": [10]}
+    phi, output = explain_rows(np.zeros((2, 1)), tree_leaves(tree))
+    assert not phi.any() and output.tolist() == [0.7, 0.7]
 
 
 def test_forecast_recovers_trend_and_season(spark):
