@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard as zstd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.llm.batches import keyed_text, slices
@@ -136,8 +136,9 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 4000, text_col: s
     key or label are left out. With no labelled text every score is one half.
     """
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class)
+    # A sort with a limit keeps no more than per_class rows of every task, whatever share of the labels a class has.
+    first = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for t in (0, 1)]
+    drawn = first[0].unionByName(first[1])
     rows = (keyed_text(docs, id_col, text_col).join(F.broadcast(drawn), "doc_id")  # 2 * per_class short rows
             .select("doc_id", "toxic", "text").toPandas().sort_values("doc_id"))
     totals = dict(known.groupBy("toxic").count().collect())
