@@ -10,9 +10,9 @@ keys are split in two by a cheap count over the key column alone:
   ``lookback`` rows of the block before it, so row-based frames reaching back up
   to ``lookback`` rows see the same rows as in one pass over the key.
 
-The heavy-key list is broadcast. Its size is bounded by construction: a key is
-heavy only when it holds more than ``total / max_heavy_keys`` rows, so at most
-``max_heavy_keys`` keys qualify.
+A key is heavy from a fixed number of rows on, whatever the size of the table, so
+no task gets more. The list of heavy keys is broadcast while it is short, and
+joined like any table beyond that. Without heavy keys there is only the plain window.
 """
 
 from __future__ import annotations
@@ -22,19 +22,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmart.operators.aggregates import attach_one_row
-
 POS = "_pos"          # 1-based position of the row within its key, in window order
 SIZE = "_size"        # rows of the key
 HALO = "_halo"
 
 
-def heavy_keys(counts_source: DataFrame, key: str, min_rows: int, max_heavy_keys: int) -> DataFrame:
-    """Keys holding more than ``max(min_rows, total / max_heavy_keys)`` rows (at most ``max_heavy_keys``)."""
+def heavy_keys(counts_source: DataFrame, key: str, min_rows: int, broadcast_keys: int = 100_000) -> DataFrame | None:
+    """Keys holding more than ``min_rows`` rows, or None if there are none.
+
+    Counted once and checkpointed; marked for broadcast if they are at most ``broadcast_keys``.
+    """
     counts = counts_source.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts_source.agg(F.count(F.lit(1)).alias("_total"))
-    limit = F.greatest(F.lit(min_rows).cast("double"), F.col("_total") / F.lit(float(max_heavy_keys)))
-    return attach_one_row(counts, total).where(F.col("_rows") > limit).select(key)
+    heavy = counts.where(F.col("_rows") > min_rows).select(key).checkpoint(eager=True)
+    found = heavy.count()
+    if not found:
+        return None
+    return F.broadcast(heavy) if found <= broadcast_keys else heavy
 
 
 def _drop_repeats(df: DataFrame, w: Window, dedupe_col: str | None) -> DataFrame:
@@ -72,7 +75,7 @@ def ordered_window(
     parts = []
 
     prepare = prepare or (lambda frame: frame)
-    light = prepare(df if heavy is None else df.join(F.broadcast(heavy), key, "left_anti"))
+    light = prepare(df if heavy is None else df.join(heavy, key, "left_anti"))
     w = Window.partitionBy(key).orderBy(*order_cols)
     light = _drop_repeats(light, w, dedupe_col)
     light = (light.withColumn(POS, F.row_number().over(w).cast("bigint"))
@@ -80,7 +83,7 @@ def ordered_window(
     parts.append(compute(light, [key], order_cols))
 
     if heavy is not None:
-        rows = prepare(df.join(F.broadcast(heavy), key, "left_semi")).withColumn("_chunk", chunk)
+        rows = prepare(df.join(heavy, key, "left_semi")).withColumn("_chunk", chunk)
         wc = Window.partitionBy(key, "_chunk").orderBy(*order_cols)
         rows = _drop_repeats(rows, wc, dedupe_col).withColumn("_local", F.row_number().over(wc).cast("bigint"))
         chunks = rows.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_rows"))

@@ -48,18 +48,18 @@ def sensor_trends(
     *,
     prepare=None,
     heavy_min_rows: int = 2_000_000,
-    max_heavy_keys: int = 10_000,
+    broadcast_keys: int = 100_000,
     block_rows: int = 1_000_000,
 ) -> DataFrame:
     """Trend columns for each staged reading; ``readings`` may still hold exact repeats.
 
-    Components holding more than ``max(heavy_min_rows, rows / max_heavy_keys)``
-    rows are split over many tasks (see ``fleetmart.operators.windows``).
+    Components holding more than ``heavy_min_rows`` rows are split over many
+    tasks (see ``fleetmart.operators.windows``).
     With ``prepare``, ``readings`` are raw rows and ``prepare`` stages them
     after the split, so the heavy-key count reads only the component column.
     Pass ``heavy_min_rows=0`` to split every component (used to test both paths).
     """
-    heavy = heavy_keys(readings.select("component_id"), "component_id", heavy_min_rows, max_heavy_keys)
+    heavy = heavy_keys(readings.select("component_id"), "component_id", heavy_min_rows, broadcast_keys)
 
     def staged(frame):
         return (prepare(frame) if prepare else frame).drop("flight_hours_at_reading")

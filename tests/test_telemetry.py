@@ -71,7 +71,8 @@ def test_rolling_mean_is_a_row_frame(spark):
     assert got["R1"]["prev_pressure"] is None and got["R2"]["prev_pressure"] == 1.0
 
 
-@pytest.mark.parametrize("kw", [dict(heavy_min_rows=0, max_heavy_keys=1000, block_rows=20),
+@pytest.mark.parametrize("kw", [dict(heavy_min_rows=0, block_rows=20), dict(heavy_min_rows=50, block_rows=20),
+                                dict(heavy_min_rows=0, broadcast_keys=0, block_rows=20),
                                 dict(heavy_min_rows=10 ** 9)])
 def test_split_and_plain_windows_agree(spark, kw):
     rows = []
