@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.operators.aggregates import describe
 from fleetmart.jobs.common import accepted, aircraft, components, export_result, publish_result, raw, spread, staged
+from fleetmart.plans import condition
 from fleetmart.plans import reliability as rel
 from fleetmart.plans import telemetry as tel
 from fleetmart.plans import trends as tr
@@ -89,6 +90,23 @@ def survival_curve(spark: SparkSession, root: str) -> DataFrame:
     return rel.survival_curve(survival_of(spark, root))
 
 
+def survival_kaplan_meier(spark: SparkSession, root: str) -> DataFrame:
+    return condition.survival_kaplan_meier(components(spark, root), accepted(spark, root))
+
+
+def component_health_index(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    # Stored once: the readings feed the trends, the alerts and the date of the score.
+    return condition.component_health_index(staged(spark, root).checkpoint(eager=True), as_of)
+
+
+def sensor_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return condition.sensor_anomalies(staged(spark, root))
+
+
+def time_between_failures(spark: SparkSession, root: str) -> DataFrame:
+    return condition.time_between_failures(components(spark, root), raw(spark, root, "raw_maintenance"))
+
+
 def mtbf(spark: SparkSession, root: str) -> DataFrame:
     return rel.mtbf(survival_of(spark, root))
 

@@ -9,7 +9,7 @@ from fleetmart.jobs.common import accepted, publish_result, raw
 from fleetmart.plans.telemetry import collapse_repeats
 from fleetmart.plans.trends import sensor_trends
 from fleetmart.plans import checks
-from fleetmart.sources.schemas import SCHEMAS
+from fleetmart.sources.schemas import FLEET_TABLES, RETAIL_TABLES
 
 MODEL_JOBS = {
     "stg_telemetry": fleet.stage_telemetry, "stg_aircraft": fleet.stage_aircraft,
@@ -77,7 +77,7 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_cells_profile(spark: SparkSession, root: str) -> DataFrame:
-    return checks.missing_cells_profile({name: raw(spark, root, name) for name in SCHEMAS})
+    return checks.missing_cells_profile({name: raw(spark, root, name) for name in FLEET_TABLES + RETAIL_TABLES})
 
 
 def category_frequencies(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.jobs.common import publish_result, raw
 from fleetmart.plans import retail as rt
+from fleetmart.plans import sales
 
 
 def stage_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -45,6 +46,14 @@ def customers_of(spark: SparkSession, root: str) -> DataFrame:
     return rt.customers_mart(stage_customers(spark, root), orders_of(spark, root))
 
 
+def store_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    return sales.store_monthly_sales(stage_locations(spark, root), orders_of(spark, root).checkpoint(eager=True))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return sales.customer_cohort_retention(stage_customers(spark, root), stage_orders(spark, root))
+
+
 def order_items_mart(spark: SparkSession, root: str) -> DataFrame:
     """The order-line mart, published as the ``order_items`` table."""
     return publish_result(spark, "order_items", order_items_of(spark, root))

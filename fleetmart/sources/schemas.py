@@ -23,6 +23,9 @@ RAW_TELEMETRY = _schema(
     ("reading_id", S), ("component_id", S), ("aircraft_id", S), ("timestamp", S),
     ("component_type", S), ("status", S), ("flight_hours_at_reading", L), ("properties", S),
 )
+RAW_MAINTENANCE = _schema(
+    ("event_id", S), ("component_id", S), ("performed_at", TimestampNTZType()), ("event_type", S), ("unplanned", BooleanType()),
+)
 RAW_CUSTOMERS = _schema(("id", S), ("name", S))
 RAW_STORES = _schema(("id", S), ("name", S), ("opened_at", TimestampNTZType()), ("tax_rate", DoubleType()))
 RAW_PRODUCTS = _schema(("sku", S), ("name", S), ("type", S), ("price", L), ("description", S))
@@ -37,6 +40,7 @@ SCHEMAS = {
     "raw_aircraft": RAW_AIRCRAFT,
     "raw_components": RAW_COMPONENTS,
     "raw_telemetry": RAW_TELEMETRY,
+    "raw_maintenance": RAW_MAINTENANCE,
     "raw_customers": RAW_CUSTOMERS,
     "raw_stores": RAW_STORES,
     "raw_products": RAW_PRODUCTS,
