@@ -124,6 +124,23 @@ def build_retail_models(spark: SparkSession, root: str) -> DataFrame:
     return _counts(parts, "model")
 
 
+#: How component types degrade, from three fleet models.
+DEGRADATION_BY_TYPE_SQL = """
+WITH alerted AS (SELECT component_type, avg(CASE WHEN censored = 0 THEN 1D ELSE 0D END) AS alerted_share
+                 FROM mart_component_survival GROUP BY component_type),
+     severity AS (SELECT component_type, avg(alert_severity_score) AS avg_severity FROM int_sensor_trends GROUP BY component_type)
+SELECT component_type, critical_count AS critical_components, alerted_share, avg_severity
+FROM mart_degradation_funnel LEFT JOIN alerted USING (component_type) LEFT JOIN severity USING (component_type)
+"""
+
+
+def sql_over_models(spark: SparkSession, root: str, statement: str = DEGRADATION_BY_TYPE_SQL) -> DataFrame:
+    """Build all fleet and retail models and run one SELECT over them by name."""
+    build_fleet_models(spark, root)
+    build_retail_models(spark, root)
+    return spark.sql(statement)
+
+
 def publish_dimension_marts(spark: SparkSession, root: str) -> DataFrame:
     """Locations, products and supplies published as tables, unchanged from staging."""
     staging = _retail_staging(spark, root)

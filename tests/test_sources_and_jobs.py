@@ -61,3 +61,16 @@ def test_builds_and_export(spark, odd):
     assert exports["high_risk_components"] == fleet.high_risk_components(spark, odd).count()
     health = spark.read.option("header", True).csv(os.path.join(workspace(spark, "exports"), "fleet_health"))
     assert health.columns[0] == "date"
+
+
+def test_sql_over_all_models(spark, odd):
+    from fleetmart.jobs import builds, fleet
+    got = {r.component_type: r for r in builds.sql_over_models(spark, odd).collect()}
+    funnel = {r.component_type: r.critical_count for r in fleet.degradation_funnel(spark, odd).collect()}
+    assert {t: r.critical_components for t, r in got.items()} == funnel
+    assert all(r.alerted_share is None or 0 <= r.alerted_share <= 1 for r in got.values())
+    # The models stay readable by name, in any letter case.
+    both = spark.sql("WITH o AS (SELECT count(*) AS n FROM ORDERS) SELECT o.n, (SELECT count(*) FROM Stg_Telemetry) AS readings FROM o").first()
+    assert both.n > 0 and both.readings > 0
+    with pytest.raises(Exception, match="no_such_model"):
+        spark.sql("SELECT * FROM no_such_model")
