@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.llm import byte_pairs, mixture, near_duplicates, queries, secret_scan, toxicity
-from fleetmart.llm.stored import Run
+from fleetmart.llm.stored import Run, written_order
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every document."""
-    return byte_pairs.encode_decode(docs).select("doc_id", "n_tokens", "token_ids")
+    """The token ids of every document; ``position`` sorts them in the order in which ``docs`` was written, that of training."""
+    placed = docs.select(F.struct("doc_id", written_order().alias("position")).alias("key"), "text")
+    return byte_pairs.encode_decode(placed, id_col="key").select("doc_id.doc_id", "doc_id.position", "n_tokens", "token_ids")
 
 
 STAGES = [

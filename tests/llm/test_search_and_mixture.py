@@ -2,8 +2,10 @@ import re
 
 import numpy as np
 
+import corpus_pipeline
 from fleetmart.llm import metric_tree
 from fleetmart.llm.mixture import mixed, mixture
+from fleetmart.llm.stored import Run
 from tests.llm.rows import documents, texts
 
 
@@ -54,3 +56,19 @@ def test_mixture_meets_targets(spark):
     order = mixed(docs)
     assert order.columns == docs.columns and order.count() == sum(r.passes for r in found)
     assert mixture(docs.limit(0)).count() == 0 and mixture(docs.where("text = ''")).first().taken == 0
+
+
+def test_token_ids_keep_the_training_order(spark):
+    docs = spark.createDataFrame([(i, "word " * (1 + i * 37 % 400), f"src{i % 3}") for i in range(600)], "doc_id long, text string, source string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files, though the table is small
+    try:
+        stored = Run(spark, "test").store(mixed(docs), "mixture")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(stored.inputFiles()) > 3
+    due = sorted((p, r.row.doc_id) for r in mixture(docs).collect() for p in r.positions)
+    first = sum(p == 0 for p, _ in due)  # each source's first document is due at once, in any order
+    tokens = corpus_pipeline.encode(spark, stored, "").orderBy("position").collect()
+    order, wanted = [r.doc_id for r in tokens], [doc_id for _, doc_id in due]
+    assert order[first:] == wanted[first:] and sorted(order[:first]) == wanted[:first]
+    assert order != [r.doc_id for r in stored.collect()] and len({r.position for r in tokens}) == len(due)
