@@ -63,12 +63,14 @@ def nearest_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a mix of all sources takes."""
+    """How many words of every document a mix of all sources takes, and at which points of training, sorted by the first."""
     table = _table(spark, folder, "documents").select("doc_id", "text", "source")
     run = Run(spark, "source-mixture")
     # The sizes are needed again for each step, so the texts are read and counted only once.
     sized = run.store(table.select("doc_id", "source", mixture.word_count(F.col("text")).alias("size")), "sizes")
-    return mixture.mixture(sized, size_col="size").select("row.doc_id", "size", "source_size", "target", "taken")
+    mixed = mixture.mixture(sized, size_col="size").select("row.doc_id", "size", "source_size", "target", "taken", "positions")
+    # Documents that are never taken have no first position; their keys spread them over the tasks.
+    return mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> toxicity.Model:

@@ -3,7 +3,7 @@ import re
 import numpy as np
 
 import corpus_pipeline
-from fleetmart.llm import metric_tree
+from fleetmart.llm import metric_tree, queries
 from fleetmart.llm.mixture import mixed, mixture
 from fleetmart.llm.stored import Run
 from tests.llm.rows import documents, texts
@@ -72,3 +72,13 @@ def test_token_ids_keep_the_training_order(spark):
     order, wanted = [r.doc_id for r in tokens], [doc_id for _, doc_id in due]
     assert order[first:] == wanted[first:] and sorted(order[:first]) == wanted[:first]
     assert order != [r.doc_id for r in stored.collect()] and len({r.position for r in tokens}) == len(due)
+
+
+def test_source_mixture_is_sorted_by_first_position(spark, tmp_path):
+    docs = documents(spark, texts(200)[:-1])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.source_mixture(spark, str(tmp_path)).collect()
+    positions = {r.row.doc_id: r.positions for r in mixture(docs).collect()}
+    assert {r.doc_id: r.positions for r in found} == positions and len(found) == docs.count()
+    first = [r.positions[0] if r.positions else 2 for r in found]
+    assert first == sorted(first) and 0 < first.count(2) < len(first)
