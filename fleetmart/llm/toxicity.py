@@ -24,10 +24,10 @@ from fleetmart.llm.batches import keyed_text, slices
 
 #: Bytes of a window, about; it ends with a word.
 WINDOW = 72
-#: Words in both dictionaries, and the most terms that set a class apart.
-COMMON, OWN = 3000, 80
-#: Such a term is in this many texts of its class, enough to expect as many in the other, and this many times as common.
-SEEN, APART = 8, 5
+#: Words in both dictionaries.
+COMMON = 3000
+#: A term that sets a class apart is this many times as common there, and the chance that any term at all gets in by luck is at most this.
+APART, CHANCE = 5, 0.01
 LEVEL = 9
 
 
@@ -90,20 +90,31 @@ def savings(texts: list[str], toxic: bytes, ordinary: bytes) -> np.ndarray:
     return out
 
 
+def evidence(own: int, other: int, share: float) -> float:
+    """Minus the logarithm of a bound on the chance that ``own`` or more of all places of a word fall to a class with that share of places."""
+    part = own / (own + other)
+    return own * np.log(part / share) + (other * np.log((1 - part) / (1 - share)) if other else 0.0)
+
+
 def dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
-    """The contents of both dictionaries; what lies at the end is the cheapest to refer to."""
+    """The contents of both dictionaries; what lies at the end is the cheapest to refer to.
+
+    Every word that sets its class apart beyond chance enters, so more texts bring
+    in rarer words. A word counts once between the same neighbours: copies of a
+    text are no further evidence.
+    """
     common, per_class = Counter(), []
     for texts in (toxic, ordinary):
-        seen = Counter()
+        places = set()
         for text in texts:
             words = words_of(text)
             common.update(words)
-            seen.update(set(words))
-        per_class.append(seen)
-    contents = []
-    for (own, n), (other, m) in ((z := [(per_class[0], max(1, len(toxic))), (per_class[1], max(1, len(ordinary)))]), z[::-1]):
-        apart = {w: c / n * np.log(ratio) for w, c in own.items() if min(c, c * m / n) >= SEEN and (ratio := (c + 0.5) / n / ((other[w] + 0.5) / m)) >= APART}
-        contents.append(sorted(apart, key=lambda w: (-apart[w], w))[:OWN])
+            places.update(zip([b"", *words], words, [*words[1:], b""]))
+        per_class.append((Counter(word for _, word, _ in places), max(1, len(places))))
+    least, contents = np.log(max(1, len(common)) / CHANCE), []
+    for (own, n), (other, m) in (per_class, per_class[::-1]):
+        apart = {w: evidence(c, other[w], n / (n + m)) for w, c in own.items() if (c + 0.5) / n >= APART * (other[w] + 0.5) / m}
+        contents.append(sorted((w for w in apart if apart[w] >= least), key=lambda w: (-apart[w], w)))
     marked = set(contents[0])
     base = [w for w, _ in sorted(common.items(), key=lambda x: (-x[1], x[0])) if w not in marked][:COMMON]
     first, second = (b" ".join([*base[::-1], *own[::-1], b""]) for own in contents)

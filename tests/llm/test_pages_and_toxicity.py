@@ -5,7 +5,7 @@ import pytest
 
 from fleetmart.llm.page_layouts import MARK, labelled_pages
 from fleetmart.llm.page_text import Trees, main_texts, page_texts, parse, train
-from fleetmart.llm.toxicity import drop_toxic, toxicity
+from fleetmart.llm.toxicity import dictionaries, drop_toxic, fit, toxicity
 from fleetmart.llm.toxicity import train as train_toxicity
 from tests.llm.rows import texts
 
@@ -54,6 +54,29 @@ def test_toxicity_of_unseen_texts(spark):
     assert toxicity(docs, train_toxicity(docs, docs.limit(0).select("doc_id", "toxic"))).where("score = 0.5").count() == len(rows) + 2
 
 
+def test_toxic_words_of_a_rare_language_count():
+    # Words and texts made up for this test: 90 telling words of a common language, 15 of a rare one.
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8))
+    plain, usual, rare = ([word() for _ in range(n)] for n in (500, 90, 15))
+
+    def row(own: list[str]) -> str:
+        words = rng.choices(plain, k=60)
+        for w in rng.sample(own, min(len(own), 12)):
+            words.insert(rng.randrange(len(words)), w)
+        return " ".join(words)
+
+    copied = " ".join(word() for _ in range(40))
+    kinds = [usual] * 600 + [rare] * 60 + [[]] * 1340
+    rng.shuffle(kinds)
+    rows, toxic = [row(k) for k in kinds] + [copied] * 60, np.array([bool(k) for k in kinds] + [True] * 60)
+    bad = [t for t, y in zip(rows, toxic) if y]
+    words = dictionaries(bad, [t for t, y in zip(rows, toxic) if not y])[0].decode().split()[-105:]
+    assert set(words) == {*usual, *rare}  # and none of the text that was only copied
+    scores = fit(rows, toxic, np.ones(len(rows))).scores([row(rare) for _ in range(100)] + [row([]) for _ in range(100)])
+    assert np.mean(scores[:100] >= 0.7) > 0.9 and np.mean(scores[100:] < 0.7) > 0.9
+
+
 # Pages made up for this test, in layouts that the model was not trained on.
 @pytest.mark.parametrize("page, text", [
     ("<main><h1>Pumps</h1><p>One two three.</p><aside class=notice>Cookies</aside><p>Four.</p>"
