@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.llm.batches import keyed_text, slices
@@ -32,7 +32,7 @@ BLOCK = 1024
 
 
 def profiles(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (a digest of the set) and bands, from (doc_id, text)."""
+    """doc_id, text_key, n_shingles, set_key (a digest of the set) and bands, from (doc_id, text, text_key)."""
 
     def run(batches):
         for part in slices(batches):
@@ -41,22 +41,22 @@ def profiles(docs: DataFrame, words: int) -> DataFrame:
             bands = [[xxhash.xxh3_64_intdigest(row[b * BAND_SIZE:(b + 1) * BAND_SIZE], seed=b) - (1 << 63) for b in range(BANDS)]
                      if len(s) else [] for row, s in zip(rows, sets)]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                [part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_key", "bands"])
+                ["doc_id", "text_key", "n_shingles", "set_key", "bands"])
 
-    return docs.mapInArrow(run, f"doc_id {docs.dtypes[0][1]}, n_shingles long, set_key binary, bands array<long>")
+    return docs.mapInArrow(run, f"doc_id {docs.dtypes[0][1]}, text_key long, n_shingles long, set_key binary, bands array<long>")
 
 
 def shingle_table(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id and the text's sorted shingle hashes as bytes, from (doc_id, text)."""
+    """node and the text's sorted shingle hashes as bytes, from (node, text)."""
 
     def run(batches):
         for part in slices(batches):
             sets = shingle_sets(part.column(1).to_pylist(), words)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 
-    return docs.mapInArrow(run, f"doc_id {docs.dtypes[0][1]}, shingles binary")
+    return docs.mapInArrow(run, "node long, shingles binary")
 
 
 def joining_links(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -93,52 +93,73 @@ def joining_links(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> l
     return links
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """The group of every row: doc_id, n_shingles, component_id, kept.
+def text_key(text: Column) -> Column:
+    """Tells rows apart that share a key."""
+    return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
 
-    Rows are linked if their sets of ``words``-word shingles share at least
-    ``percent`` hundredths of their union. component_id is the smallest key
-    reachable over links; kept marks the row that bears it. Null, empty and blank
-    texts have no shingles and link with nothing. Rows with a null key have
-    no component and are kept; rows that repeat a key are judged each by its text.
-    """
+
+def judged(docs: DataFrame, words: int, percent: int, text_col: str, id_col: str) -> DataFrame:
+    """The columns of ``near_duplicate_groups`` and text_key."""
     run = Run(docs.sparkSession, "near-duplicates")
-    texts = keyed_text(docs, id_col, text_col)
+    texts = keyed_text(docs, id_col, text_col).withColumn("text_key", text_key(F.col("text")))
     profile = run.store(profiles(texts, words), "profiles")
     usable = profile.where("n_shingles > 0 and doc_id is not null")
-    same = run.store(usable.groupBy("set_key").agg(F.min("doc_id").alias("first")), "equal-sets")
+    # Keys may repeat, so every set gets a number of its own, which is fixed once stored.
+    row = F.struct("doc_id", "text_key")
+    same = run.store(usable.groupBy("set_key").agg(F.min(row).alias("first"))
+                     .select("set_key", "first.*", F.monotonically_increasing_id().alias("node")), "equal-sets")
 
-    banded = (usable.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-              .select("doc_id", F.explode("bands").alias("band")))
-    centres = banded.groupBy("band").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last")
-    units = run.store(banded.join(centres, "band").select("centre", "doc_id").distinct(), "units")
+    banded = usable.join(same, ["doc_id", "text_key", "set_key"]).select("node", F.explode("bands").alias("band"))
+    centres = banded.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
+    units = run.store(banded.join(centres, "band").select("centre", "node").distinct(), "units")
 
     sizes = units.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (units.join(sizes, "centre").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("centre", "doc_id", "block", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
+             .select("centre", "node", "block", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
     # The keys of similar texts grow with the table, so they are never broadcast.
-    sets = shingle_table(texts.join(units.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), words)
+    members = same.drop("set_key").join(units.select("node").distinct(), "node").hint("merge")
+    sets = shingle_table(texts.join(members, ["doc_id", "text_key"]).select("node", "text"), words)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         found = joining_links([np.frombuffer(s, np.uint64) for s in group.shingles], group.block.to_numpy(), percent)
-        ids = group.doc_id.to_numpy()
-        return pd.DataFrame({"a": ids[[i for i, _ in found]], "b": ids[[j for _, j in found]]})
+        nodes = group.node.to_numpy()
+        return pd.DataFrame({"a": nodes[[i for i, _ in found]], "b": nodes[[j for _, j in found]]})
 
-    kind = dict(texts.dtypes)["doc_id"]
-    links = dealt.join(sets, "doc_id").groupBy("centre", "a", "b").applyInPandas(compare, f"a {kind}, b {kind}")
+    links = dealt.join(sets, "node").groupBy("centre", "a", "b").applyInPandas(compare, "a long, b long")
     groups = connected_components(links, run)
 
-    named = (same.join(groups, same["first"] == groups["node"], "left")
-             .select("set_key", F.coalesce("component", "first").alias("component")))
-    found = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return (profile.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", found.alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+    parts = same.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = parts.join(parts.groupBy("component").agg(F.min(row).alias("first")), "component").select("set_key", "first")
+    alone = F.col("doc_id").isNull() | F.col("first").isNull()
+    return (profile.select("doc_id", "text_key", "n_shingles", "set_key").join(named, "set_key", "left")
+            .select("doc_id", "text_key", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+                    (alone | (row == F.col("first"))).alias("kept")))
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """The group of every row: doc_id, n_shingles, component_id, kept.
+
+    Rows are linked if their sets of ``words``-word shingles share at least
+    ``percent`` hundredths of their union. component_id is the smallest key
+    reachable over links; kept marks the row that bears it. Null, empty and blank
+    texts have no shingles and link with nothing. Rows with a null key have
+    no component and are kept; rows that repeat a key are judged each by its
+    text, and those that repeat key and text alike.
+    """
+    return judged(docs, words, percent, text_col, id_col).drop("text_key")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with one row of each near-duplicate group, the one with the smallest key."""
-    dropped = near_duplicate_groups(docs, words, percent, text_col, id_col).where("not kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti")
+    """``docs`` with one row of each near-duplicate group, the one with the smallest key.
+
+    Of rows that repeat both key and text, one stays; rows with a null key all do.
+    """
+    key = ["doc_id", "text_key"]
+    dropped = judged(docs, words, percent, text_col, id_col).where("not kept").select(*key)
+    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("text_key"))
+    # A merge join leaves equal rows side by side, so finding the first of them moves no text again.
+    left = rows.join(dropped.hint("merge"), key, "left_anti").withColumn("number", F.monotonically_increasing_id())
+    first = F.min("number").over(Window.partitionBy(*key))
+    return left.withColumn("first", first).where("doc_id is null or number = first").select("row.*")

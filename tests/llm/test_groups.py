@@ -42,6 +42,15 @@ def test_text_groups_equal_all_pairs(spark, words, percent):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {None, *names}
 
 
+def test_rows_that_share_a_key_are_dropped_by_their_text(spark):
+    text = lambda start: " ".join(f"w{i}" for i in range(start, start + 60))
+    rows = [(1, text(0)), (2, text(0) + " more"), (2, text(100)), (3, text(200)), (3, text(200)), (3, text(300)), (4, text(300)),
+            (5, text(400)), (5, text(400).replace(" ", "  ")), (None, text(500)), (None, text(500))]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((r.doc_id or 0, " ".join(r.text.split())) for r in kept)
+    assert found == sorted([(0, text(500))] * 2 + [(1, text(0)), (2, text(100)), (3, text(200)), (3, text(300)), (5, text(400))])
+
+
 def test_no_texts_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, []).limit(0)).count() == 0
 
