@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.llm.spans import Span, masked, span_finder
+from fleetmart.llm.spans import Span, span_finder, span_masker
 
 KINDS = ("email", "ip", "card", "phone")
 MOST_TOKENS = 16
@@ -192,32 +194,31 @@ def train(lines: int = 240, steps: int = 60, seed: int = 7) -> np.ndarray:
 def find_personal(raw: bytes, weights: np.ndarray) -> list[Span]:
     """Spans of the plain patterns and those that the field adds, by kind, then start."""
     spans = find_patterns(raw)
-    taken = [(a, b) for _, a, b, _ in spans]
+    taken = sorted((a, b) for _, a, b, _ in spans)
+    starts, furthest = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
+    reach = lambda at: furthest[bisect_left(starts, at)]  # where the spans that start before ``at`` end
     for stretch in STRETCH.finditer(raw):
         start, end = stretch.span()
-        if any(a <= start and end <= b for a, b in taken):
+        if reach(start + 1) >= end:
             continue
         bounds, found = candidates(raw, start, end)
         for i, j, kind in decode(len(bounds) - 1, found, weights) if found else ():
-            if not any(a < bounds[j] and bounds[i] < b for a, b in taken):
+            if reach(bounds[j]) <= bounds[i]:
                 spans.append((KINDS[kind], bounds[i], bounds[j], True))
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
-def personal(text: Column) -> Column:
-    """The personal data in a text column, as spans."""
-    weights = train()
-    return span_finder(lambda raw: find_personal(raw, weights))(text)
-
-
 def personal_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """One row per row of ``docs``: doc_id and its personal data as ``spans``.
 
     A null or empty text has no spans; null or repeated keys are returned as they come.
     """
-    return docs.select(F.col(id_col).alias("doc_id"), personal(F.col(text_col)).alias("spans"))
+    weights = train()
+    find = span_finder(lambda raw: find_personal(raw, weights))
+    return docs.select(F.col(id_col).alias("doc_id"), find(F.col(text_col)).alias("spans"))
 
 
 def mask_personal(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every piece of personal data in the text replaced by its kind in brackets; a null text stays null."""
-    return docs.withColumn(text_col, masked(F.col(text_col), personal(F.col(text_col))))
+    weights = train()
+    return docs.withColumn(text_col, span_masker(lambda raw: find_personal(raw, weights))(F.col(text_col)))

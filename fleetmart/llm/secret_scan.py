@@ -17,7 +17,7 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.llm.spans import Span, masked, span_finder
+from fleetmart.llm.spans import Span, span_finder, span_masker
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "github", "npm")
@@ -100,5 +100,4 @@ def secret_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
 
 def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every secret in the text replaced by its kind in brackets; a null text stays null."""
-    text = F.col(text_col)
-    return docs.withColumn(text_col, masked(text, secrets(text)))
+    return docs.withColumn(text_col, span_masker(find_secrets)(F.col(text_col)))

@@ -58,13 +58,22 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in brackets; overlapping spans count as one."""
-    ordered = F.array_sort(spans, lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]))
-    state = F.aggregate(
-        ordered, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
-        lambda s, x: F.when(x["end"] <= s["at"], s).otherwise(F.struct(
-            F.when(x["start"] < s["at"], s["out"]).otherwise(
-                F.concat(s["out"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit("["), x["kind"], F.lit("]"))).alias("out"),
-            x["end"].alias("at"))))
-    return F.when(F.size(spans) > 0, F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))).otherwise(text)
+def masked(raw: bytes, spans: list[Span]) -> bytes:
+    """``raw`` with every span replaced by its kind in brackets; overlapping spans count as one."""
+    out, at = [], 0
+    for kind, start, end, _ in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if end > at:
+            if start >= at:
+                out += [raw[at:start], b"[", kind.encode(), b"]"]
+            at = end
+    return b"".join([*out, raw[at:]])
+
+
+def span_masker(find: Callable[[bytes], list[Span]]) -> Callable[[Column], Column]:
+    """A column function that masks what a finder over UTF-8 bytes finds; a null text stays null."""
+    @F.arrow_udf("string")
+    def run(texts: pa.Array) -> pa.Array:
+        found = (t.as_buffer().to_pybytes() if t.is_valid else None for t in texts)
+        return pa.array([None if raw is None else masked(raw, find(raw)) for raw in found], pa.string())
+
+    return run

@@ -1,12 +1,14 @@
 import random
 import re
+import time
 
 from fleetmart.llm.personal_data import labelled_lines, luhn, mask_personal, personal_spans, find_personal, train
-from fleetmart.llm.secret_scan import checksum, redact_secrets, secret_spans
+from fleetmart.llm.secret_scan import checksum, find_secrets, redact_secrets, secret_spans
+from fleetmart.llm.spans import masked
 from tests.llm.rows import documents, texts
 
 SECRETS = {
-    "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
+    "assign": (r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
     "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
     "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 24),
 }
@@ -57,3 +59,19 @@ def test_field_parts_neighbours_and_finds_unseen_lines(spark):
         found = {(a, b, k) for k, a, b, _ in find_personal(raw, weights)}
         hits, total = hits + len(found & spans), total + len(spans)
     assert hits >= 0.9 * total
+
+
+def test_overlapping_spans_are_masked_as_one():
+    spans = [("hex", 2, 5, False), ("assign", 1, 4, False), ("access", 4, 5, False), ("npm", 6, 7, True)]
+    assert masked(b"0123456789", spans) == b"0[assign]5[npm]789" and masked(b"", []) == b""
+
+
+def test_time_follows_the_number_of_spans():
+    weights, seconds = train(), []
+    for find, part in ((lambda raw: find_personal(raw, weights), b"+1 578 555 6437, (578) 555-6437, "), (find_secrets, b"token=abcdef1 ")):  # made up
+        for count in (16_000, 32_000):
+            raw, start = part * count, time.perf_counter()
+            spans = find(raw)
+            assert len(spans) >= count and masked(raw, spans).count(b"[") == len(spans)
+            seconds.append(time.perf_counter() - start)
+        assert seconds[-1] < 4 * seconds[-2] + 1
