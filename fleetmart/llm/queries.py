@@ -7,8 +7,8 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.llm import (byte_pairs, embedding_near_duplicates, metric_tree, mixture, near_duplicates, page_text, personal_data, secret_scan,
-                           spans, token_files, toxicity)
+from fleetmart.llm import (byte_pairs, centroid_clusters, embedding_near_duplicates, language_id, metric_tree, mixture, near_duplicates, page_text,
+                           personal_data, secret_scan, spans, token_files, toxicity)
 from fleetmart.llm.stored import Run
 from fleetmart.session import run_folder
 
@@ -93,3 +93,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of all pages."""
     return page_text.page_texts(_table(spark, folder, "pages"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings of 64 components in 40 clusters, after five rounds."""
+    return centroid_clusters.centroid_clusters(_table(spark, folder, "embeddings"), count=40, rounds=5, scale=256, components=64, seed=2)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all documents, and which of them the models never learned from."""
+    documents = _table(spark, folder, "documents")
+    model = language_id.train(documents.where(~held_out(F.col("doc_id"))))
+    return language_id.languages(documents, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("lang").alias("lang_pred"), "score", "fits")
