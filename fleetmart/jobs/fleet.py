@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.operators.aggregates import describe
 from fleetmart.jobs.common import accepted, aircraft, components, export_result, publish_result, raw, spread, staged
-from fleetmart.plans import condition
+from fleetmart.plans import condition, failures
 from fleetmart.plans import reliability as rel
 from fleetmart.plans import telemetry as tel
 from fleetmart.plans import trends as tr
@@ -107,6 +107,26 @@ def time_between_failures(spark: SparkSession, root: str) -> DataFrame:
     return condition.time_between_failures(components(spark, root), raw(spark, root, "raw_maintenance"))
 
 
+def alert_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether alerts foretell failures, per component type and status."""
+    return failures.alert_effectiveness(components(spark, root), staged(spark, root), raw(spark, root, "raw_maintenance"))
+
+
+def sensor_failure_signs(spark: SparkSession, root: str) -> DataFrame:
+    """Which sensor metrics foretell failures, and from which value on."""
+    return failures.sensor_failure_signs(components(spark, root), staged(spark, root), raw(spark, root, "raw_maintenance"))
+
+
+def failures_by_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """Failures per aircraft that carried the component at that time."""
+    return failures.failures_by_aircraft(aircraft(spark, root), components(spark, root), staged(spark, root), raw(spark, root, "raw_maintenance"))
+
+
+def protocol_effect_on_failures(spark: SparkSession, root: str) -> DataFrame:
+    """How predictive_v2 changes the failure rate, with an interval over aircraft."""
+    return failures.protocol_effect_on_failures(aircraft(spark, root), components(spark, root), raw(spark, root, "raw_maintenance"))
+
+
 def mtbf(spark: SparkSession, root: str) -> DataFrame:
     return rel.mtbf(survival_of(spark, root))
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from fleetmart.functions import diff_days, diff_months, safe_ratio
 from fleetmart.operators.aggregates import attach_one_row, exact_median_by
 from fleetmart.operators.windows import heavy_keys, hour_bucket, ordered_window, sequence_number
+from fleetmart.plans.failures import unplanned_failures
 from fleetmart.plans.telemetry import SENSOR_METRICS
 from fleetmart.plans.trends import ALERTS, sensor_trends
 
 BASELINE = 14  # values before the judged one
-FAILURES = ("repair", "replacement")
 
 
 def survival_kaplan_meier(components: DataFrame, readings: DataFrame) -> DataFrame:
@@ -95,8 +95,7 @@ def time_between_failures(components: DataFrame, maintenance: DataFrame, heavy_m
     log = events.agg(F.min(F.to_date("performed_at")).alias("_start"), F.max(F.to_date("performed_at")).alias("_end"))
     observed = attach_one_row(components, log).groupBy("component_type").agg(F.sum(F.greatest(
         F.lit(0), F.datediff("_end", F.greatest("install_date", "_start")))).cast("bigint").alias("observed_days"))
-    failures = (events.where(F.col("unplanned") & F.col("event_type").isin(*FAILURES) & F.col("performed_at").isNotNull())
-                .join(components.select("component_id", "component_type"), "component_id")
+    failures = (unplanned_failures(maintenance).join(components.select("component_id", "component_type"), "component_id")
                 .select("component_id", "component_type", "performed_at", "event_id").checkpoint(eager=True))
     gaps = ordered_window(failures, "component_id", ["performed_at", "event_id"], _gaps, chunk=hour_bucket(F.col("performed_at")),
                           heavy=heavy_keys(failures, "component_id", heavy_min_rows), lookback=1)

@@ -216,9 +216,9 @@ def fleet_health_mean(health: DataFrame) -> DataFrame:
     return health.agg(F.avg("health_ratio").alias("mean_health_ratio"), F.count(F.lit(1)).alias("days"))
 
 
-def daily_critical_events(readings: DataFrame) -> DataFrame:
-    """(ds, y): CRITICAL readings per date that has any reading."""
-    return readings.groupBy(F.to_date("reading_timestamp").alias("ds")).agg(
+def daily_critical_events(readings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """(*by, ds, y): CRITICAL readings per date that has any reading, and per value of the columns ``by``."""
+    return readings.groupBy(*by, F.to_date("reading_timestamp").alias("ds")).agg(
         F.count(F.when(_is("CRITICAL"), 1)).alias("y"))
 
 

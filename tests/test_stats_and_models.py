@@ -166,14 +166,16 @@ def test_forecast_recovers_trend_and_season(spark):
         season = 5 * math.sin(2 * math.pi * (day - dt.date(1970, 1, 1)).days / 365.25)
         rows.append((day, int(round(20 + 0.01 * d + season))))
     series = spark.createDataFrame(rows, "ds date, y long")
-    coefs, span, sigma = fc.fit_forecast(series)
-    out = fc.predict(fc.future_dates(series, 90), coefs, span).orderBy("ds").collect()
+    coefs = fc.fit_forecasts(series)
+    out = fc.predict(fc.future_dates(series, 90), coefs).orderBy("ds").collect()
     assert len(out) == 820 and out[-1]["y"] is None
     future = out[-90:]
     truth = [20 + 0.01 * (730 + i) + 5 * math.sin(2 * math.pi * ((start - dt.date(1970, 1, 1)).days + 730 + i) / 365.25)
              for i in range(90)]
     err = np.mean([abs(r["yhat"] - t) for r, t in zip(future, truth)])
-    assert err < 1.5 and sigma < 1.0
+    past = out[:730]
+    assert err < 1.5 and np.std([r["y"] - r["yhat"] for r in past]) < 1.0
+    assert 0.75 < np.mean([r["yhat_lower"] <= r["y"] <= r["yhat_upper"] for r in past]) < 0.85
     assert all(r["yhat_lower"] <= r["yhat"] <= r["yhat_upper"] for r in out)
     assert all(r["yhat"] == pytest.approx(r["trend"] + r["yearly"]) for r in out)
 
@@ -225,3 +227,18 @@ def test_both_quantile_methods_agree(spark):
     for g in range(3):
         want = np.quantile([v for k, v in rows if k == g], probs)
         assert np.allclose(a[g], want) and np.allclose(b[g], want)
+
+
+def test_each_series_is_forecast_as_if_alone(spark):
+    import datetime as dt
+    rng = np.random.default_rng(2)
+    rows = [(kind, dt.date(2024, 1, 1) + dt.timedelta(days=int(d)), int(rng.poisson(level)))
+            for kind, level, days in (("a", 9, range(0, 366)), (None, 30, range(0, 200, 2)), ("c", 3, [40])) for d in days]
+    series = spark.createDataFrame(rows, "kind string, ds date, y long")
+    found = {(r.kind, r.ds): tuple(r)[2:] for r in fc.predict(fc.future_dates(series, 90, ["kind"]), fc.fit_forecasts(series, ["kind"]), ["kind"]).collect()}
+    assert len(found) == len(rows) + 3 * 90
+    for kind in ("a", None, "c"):
+        own = series.where(F.col("kind").eqNullSafe(F.lit(kind))).select("ds", "y")
+        for r in fc.predict(fc.future_dates(own, 90), fc.fit_forecasts(own)).collect():
+            assert found.pop((kind, r.ds)) == pytest.approx(tuple(r)[1:])
+    assert not found
