@@ -176,7 +176,8 @@ def fleet_health_by_operator(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fleet_health_approx(spark: SparkSession, root: str) -> DataFrame:
-    return rel.fleet_health(staged(spark, root), approximate=True)
+    """Daily health from mergeable sketches, which are kept as the table ``daily_health_sketches``."""
+    return rel.health_from_sketches(publish_result(spark, "daily_health_sketches", rel.health_sketches(staged(spark, root))))
 
 
 def fleet_health_mean(spark: SparkSession, root: str) -> DataFrame:
@@ -188,7 +189,8 @@ def daily_critical_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def costs_of(spark: SparkSession, root: str, lo=None, hi=None, prices=None) -> DataFrame:
-    return rel.maintenance_costs(staged(spark, root), lo, hi, prices)
+    # Dates are filtered before repeats collapse, which saves the shuffle of all other readings.
+    return rel.maintenance_costs(tel.collapse_repeats(rel.dated(accepted(spark, root), lo, hi)), lo, hi, prices)
 
 
 def maintenance_costs(spark: SparkSession, root: str, lo=None, hi=None, prices=None) -> DataFrame:

@@ -136,12 +136,42 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
         by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
+RANGES = 1000  # ranges that a column's values are counted in at once
+
+
 def medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with the exact median of each column, named ``_med_<column>`` (NULL when no values)."""
-    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot([], list(columns), "_col", "_x")
-    per = exact_quantiles_by(long, "_x", [0.5], ["_col"])
-    wide = per.groupBy().pivot("_col", list(columns)).agg(F.first("q0"))
-    return wide.select(*[F.col(c).alias(f"_med_{c}") for c in columns])
+    """One row with the exact median of each column, named ``_med_<column>`` (NULL when no values).
+
+    The values between two bounds are counted in ranges, and the range that holds
+    the middle gives the next bounds, until one value is left. All columns are counted
+    in one pass, mostly two or three times, and no row is moved. ``df`` should be
+    stored. NaN and infinite values count as missing.
+    """
+    big = float("inf")
+    finite = df.select(*[F.when(F.abs(F.col(c).cast("double")) < big, F.col(c).cast("double")).alias(c) for c in columns])
+    totals = finite.agg(*[f(c).alias(f"{name}_{i}") for i, c in enumerate(columns) for name, f in (("n", F.count), ("lo", F.min), ("hi", F.max))]).first()
+    # Per column and middle value: its place among the values from lo to hi.
+    open_targets = {(i, half): ((totals[f"n_{i}"] - 1 + half) // 2, totals[f"lo_{i}"], totals[f"hi_{i}"])
+                    for i in range(len(columns)) for half in (0, 1) if totals[f"n_{i}"]}
+    found = {}
+    while open_targets:
+        found |= {key: lo for key, (_, lo, hi) in open_targets.items() if lo == hi}
+        open_targets = {key: target for key, target in open_targets.items() if key not in found}
+        if not open_targets:
+            break
+        places = []
+        for (i, half), (_, lo, hi) in open_targets.items():
+            x, width = F.col(columns[i]), hi / RANGES - lo / RANGES
+            part = F.floor((x - lo) / width) if width else (x > lo).cast("bigint")
+            places.append(F.when(x.between(lo, hi), F.struct(F.lit(i).alias("i"), F.lit(half).alias("half"), part.alias("part"), x.alias("x"))))
+        counted = finite.select(F.explode(F.array_compact(F.array(*places))).alias("p")).groupBy("p.i", "p.half", "p.part").agg(
+            F.count("*").alias("n"), F.min("p.x").alias("lo"), F.max("p.x").alias("hi"))
+        for r in sorted(counted.collect(), key=lambda r: r.lo):  # at most two times RANGES rows a column
+            if (target := open_targets.get((r.i, r.half))) and len(target) == 3:
+                open_targets[r.i, r.half] = (target[0] - r.n, *target[1:]) if target[0] >= r.n else (target[0], r.lo, r.hi, True)
+        open_targets = {key: target[:3] for key, target in open_targets.items()}
+    middle = [(found[i, 0] + found[i, 1]) / 2 if (i, 0) in found else None for i in range(len(columns))]
+    return df.sparkSession.range(1).select(*[F.lit(m).cast("double").alias(f"_med_{c}") for m, c in zip(middle, columns)])
 
 
 def exact_median_by(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "median") -> DataFrame:

@@ -41,6 +41,11 @@ def relationship_violations(child: DataFrame, model: str, column: str, parent: D
         "occurrences")
 
 
+def differ(lhs: Column, rhs: Column) -> Column:
+    """Whether two amounts differ; a NULL side passes."""
+    return lhs.cast("decimal(38,2)") != rhs.cast("decimal(38,2)")
+
+
 def expression_violations(df: DataFrame, check: str, key: str, lhs: Column, rhs: Column) -> DataFrame:
     """Rows where ``lhs = rhs`` is false; a NULL side passes."""
     return df.select(F.col(key).cast("string").alias("row_key"), lhs.cast("decimal(38,2)").alias("lhs"),

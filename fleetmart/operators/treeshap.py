@@ -120,6 +120,17 @@ def split_features(trees: list[dict]) -> list[int]:
     return sorted(used)
 
 
+def held_features(places: pd.Series, values: pd.Series, used: list[int]) -> np.ndarray:
+    """Rows by ``used`` features, from the places and values that sparse vectors hold; memory follows ``used``, not the vectors' width."""
+    out = np.zeros((len(places), len(used)))
+    if len(places) and used:
+        row, at = np.repeat(np.arange(len(places)), places.map(len)), np.concatenate(places.to_list()).astype(np.int64)
+        column = np.minimum(np.searchsorted(used, at), len(used) - 1)
+        held = np.array(used)[column] == at
+        out[row[held], column[held]] = np.concatenate(values.to_list())[held]
+    return out
+
+
 def ensemble_attributions(
     rows: DataFrame, key: str, features_col: str, trees: list[dict], weights: list[float],
     names: list[str], scale: float = 1.0,
@@ -138,7 +149,7 @@ def ensemble_attributions(
 
     def explain(batches):
         for pdf in batches:
-            x = np.array(pdf["_x"].tolist(), dtype=float).reshape(len(pdf), len(used))
+            x = held_features(pdf["_places"], pdf["_values"], used)
             phi, margin = np.zeros(x.shape), np.zeros(len(x))
             for weight, leaves in shared.value:
                 part, output = explain_rows(x, leaves)
@@ -148,7 +159,7 @@ def ensemble_attributions(
                                 "feature_value": x.ravel(), "attribution": phi.ravel(), "base_value": base,
                                 "margin": np.repeat(margin, len(used))})
 
-    # Only the features that some tree splits on leave the vector.
-    columns = vector_to_array(F.col(features_col))
+    vector = F.unwrap_udt(F.col(features_col))  # sparse vectors stay so; dense ones have no places
+    places = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
     schema = f"{key} string, feature string, feature_value double, attribution double, base_value double, margin double"
-    return rows.select(key, F.array(*[columns[f] for f in used]).cast("array<double>").alias("_x")).mapInPandas(explain, schema)
+    return rows.select(key, places.alias("_places"), vector["values"].alias("_values")).mapInPandas(explain, schema)

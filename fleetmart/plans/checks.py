@@ -121,28 +121,31 @@ def declared_checks(models: Models) -> list[tuple[str, str, str]]:
     return [c for c in checks if _wanted(models, c[1])]
 
 
+def _row_checks(models: Models, model: str) -> DataFrame:
+    """Failures of all checks of one model on keys, NULLs and equalities, from one scan of it.
+
+    Rows are counted per key, which shows repeated keys, and the counts are added up.
+    """
+    df, key = models[model], next(c for m, c in UNIQUE_COLUMNS if m == model)
+    counts = {("not_null", c): F.col(c).isNull() for m, c in UNIQUE_COLUMNS + EXTRA_NOT_NULL if m == model}
+    counts |= {("expression", text): q.differ(F.expr(lhs), F.expr(rhs)) for m, text, _, lhs, rhs in MONEY_INVARIANTS if m == model}
+    per_key = df.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_n"), *[F.count_if(bad).alias(f"_{i}") for i, bad in enumerate(counts.values())])
+    total = per_key.agg(F.count_if((F.col("_n") > 1) & F.col("_key").isNotNull()).alias("_unique"), *[F.sum(f"_{i}").alias(f"_{i}") for i in range(len(counts))])
+    facts = [("unique", key, "_unique"), *((kind, target, f"_{i}") for i, (kind, target) in enumerate(counts))]
+    return total.select(F.explode(F.array(*[F.struct(
+        F.lit(kind).alias("kind"), F.lit(model).alias("model"), F.lit(target).alias("target"), F.col(c).alias("failures")) for kind, target, c in facts])).alias("f")).select("f.*")
+
+
 def check_suite(spark: SparkSession, models: Models) -> DataFrame:
     """One row per declared check: kind, model, target, failures, passed (every check listed)."""
-    parts = []
-    if any(_wanted(models, m) for m, _ in UNIQUE_COLUMNS):
-        parts.append(unique_key_violations(models).groupBy("model", F.col("column_name").alias("target")).agg(
-            F.count(F.lit(1)).alias("failures")).withColumn("kind", F.lit("unique")))
-        parts.append(not_null_violations(models).groupBy("model", F.col("column_name").alias("target")).agg(
-            F.count(F.lit(1)).alias("failures")).withColumn("kind", F.lit("not_null")))
-    if any(_wanted(models, m) for m, _, _ in ACCEPTED_VALUES):
-        parts.append(accepted_values_violations(models).groupBy("model", F.col("column_name").alias("target")).agg(
-            F.count(F.lit(1)).alias("failures")).withColumn("kind", F.lit("accepted_values")))
-    if any(_wanted(models, cm) and _wanted(models, pm) for cm, _, pm, _ in RELATIONSHIPS):
-        parts.append(relationship_violations(models).groupBy("model", F.col("column_name").alias("target")).agg(
-            F.sum("occurrences").alias("failures")).withColumn("kind", F.lit("relationships")))
-    if any(_wanted(models, m) for m, *_ in MONEY_INVARIANTS):
-        parts.append(money_invariant_violations(models).select(
-            F.split("check", ": ", 2)[0].alias("model"), F.split("check", ": ", 2)[1].alias("target"))
-            .groupBy("model", "target").agg(F.count(F.lit(1)).alias("failures"))
-            .withColumn("kind", F.lit("expression")))
-    found = _union(parts)
+    parts = [_row_checks(models, m) for m in dict.fromkeys(m for m, _ in UNIQUE_COLUMNS) if _wanted(models, m)]
+    found = {"accepted_values": (accepted_values_violations, F.count("*"), [m for m, *_ in ACCEPTED_VALUES if _wanted(models, m)]),
+             "relationships": (relationship_violations, F.sum("occurrences"), [c for c, _, p, _ in RELATIONSHIPS if _wanted(models, c) and _wanted(models, p)])}
+    for kind, (violations, failures, present) in found.items():
+        if present:
+            parts.append(violations(models).groupBy(F.lit(kind).alias("kind"), "model", F.col("column_name").alias("target")).agg(failures.alias("failures")))
     declared = spark.createDataFrame(declared_checks(models), "kind string, model string, target string")
-    return declared.join(found, ["kind", "model", "target"], "left").select(
+    return declared.join(_union(parts), ["kind", "model", "target"], "left").select(
         "kind", "model", "target", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"),
         (F.coalesce("failures", F.lit(0)) == 0).alias("passed"))
 

@@ -99,24 +99,23 @@ def mtbf(survival: DataFrame) -> DataFrame:
 def maintenance_experiment(readings: DataFrame, components: DataFrame) -> DataFrame:
     """Per reading protocol and type: components, alerting components, mean severity and age.
 
-    Readings are first reduced to one row per (component, protocol, type, day);
-    only that reduced table meets the component master.
+    Readings are reduced to one row per (component, protocol, type) before they meet
+    the component master, so counting rows then counts distinct components. Ages add
+    up from the sum of the reading days, in days since 1970.
     """
-    day = F.to_date("reading_timestamp")
-    per_day = readings.groupBy("component_id", "maintenance_protocol", "component_type", day.alias("_day")).agg(
-        F.count(F.lit(1)).alias("_n"),
+    day = F.datediff(F.to_date("reading_timestamp"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    per = readings.groupBy("component_id", "maintenance_protocol", "component_type").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(day).alias("_days"),
         F.sum("alert_severity_score").alias("_sev_sum"), F.count("alert_severity_score").alias("_sev_n"),
-        F.max(_is("CRITICAL").cast("int")).alias("_crit"), F.max(_is("WARNING").cast("int")).alias("_warn"))
-    master = components.select("component_id", "install_date")
-    joined = per_day.join(master, "component_id", "inner")
-    age = F.datediff(F.col("_day"), F.col("install_date"))
+        F.max(_is("CRITICAL")).alias("_crit"), F.max(_is("WARNING")).alias("_warn"))
+    joined = per.join(components.select("component_id", "install_date"), "component_id", "inner")
+    installed = F.datediff(F.col("install_date"), F.lit("1970-01-01").cast("date"))
     return joined.groupBy("maintenance_protocol", "component_type").agg(
-        F.count_distinct("component_id").alias("total_components"),
-        F.count_distinct(F.when(F.col("_crit") == 1, F.col("component_id"))).alias("critical_failures"),
-        F.count_distinct(F.when(F.col("_warn") == 1, F.col("component_id"))).alias("warnings"),
+        F.count("component_id").alias("total_components"),
+        F.count_if("_crit").alias("critical_failures"), F.count_if("_warn").alias("warnings"),
         F.try_divide(F.sum("_sev_sum").cast("double"), F.sum("_sev_n").cast("double")).alias("avg_severity"),
-        F.try_divide(F.sum(F.when(age.isNotNull(), age * F.col("_n"))).cast("double"),
-                     F.sum(F.when(age.isNotNull(), F.col("_n"))).cast("double")).alias("avg_component_age_days"))
+        F.try_divide(F.sum(F.col("_days") - installed * F.col("_n")).cast("double"),
+                     F.sum(F.when(installed.isNotNull(), F.col("_n"))).cast("double")).alias("avg_component_age_days"))
 
 
 def experiment_rates(experiment: DataFrame) -> DataFrame:
@@ -181,34 +180,62 @@ def component_features(components: DataFrame, readings: DataFrame, as_of=None) -
         F.datediff(as_of_col, F.to_date("last_reading")).cast("bigint").alias("recency_days"))
 
 
-def fleet_health(readings: DataFrame, approximate: bool = False, rsd: float = 0.01, by: tuple[str, ...] = ()) -> DataFrame:
+def fleet_health(readings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per reading date, and per value of the columns ``by``: share of monitored components reporting NORMAL, alerting aircraft, mean severity.
 
-    Readings are first reduced to one row per (day, component, aircraft); the
-    distinct counts then run over that reduced table. With ``approximate``,
-    HyperLogLog++ sketches (relative deviation ``rsd``) replace the exact
-    distinct counts; the mean severity stays exact.
+    Readings are first reduced to one row per (day, component, aircraft), then to
+    one per component and one per aircraft, whose rows are counted.
     """
-    day = F.to_date("reading_timestamp").alias("date")
-    reduced = readings.groupBy(day, *by, "component_id", "aircraft_id").agg(
-        F.max(_is("NORMAL").cast("int")).alias("_normal"),
-        F.max(F.col("status").isin(*ALERTS).cast("int")).alias("_alert"),
+    group = ["date", *by]
+    reduced = readings.groupBy(F.to_date("reading_timestamp").alias("date"), *by, "component_id", "aircraft_id").agg(
+        F.max(_is("NORMAL")).alias("_normal"), F.max(F.col("status").isin(*ALERTS)).alias("_alert"),
         F.sum("alert_severity_score").alias("_sev_sum"), F.count("alert_severity_score").alias("_sev_n"))
-    if approximate:
-        def distinct(c):
-            return F.approx_count_distinct(c, rsd)
-    else:
-        def distinct(c):
-            return F.count_distinct(c)
-    daily = reduced.groupBy("date", *by).agg(
-        distinct(F.col("component_id")).alias("total_components_monitored"),
-        distinct(F.when(F.col("_normal") == 1, F.col("component_id"))).alias("_normal_components"),
-        distinct(F.when(F.col("_alert") == 1, F.col("aircraft_id"))).alias("aircraft_with_alerts"),
-        F.try_divide(F.sum("_sev_sum").cast("double"), F.sum("_sev_n").cast("double")).alias("fleet_avg_severity"))
+    components = reduced.groupBy(*group, "component_id").agg(
+        F.max("_normal").alias("_normal"), F.sum("_sev_sum").alias("_sev_sum"), F.sum("_sev_n").alias("_sev_n")).groupBy(*group).agg(
+        F.count("component_id").alias("_components"), F.count_if(F.col("_normal") & F.col("component_id").isNotNull()).alias("_normal"),
+        F.sum("_sev_sum").alias("_sev_sum"), F.sum("_sev_n").alias("_sev_n"))
+    alerts = reduced.where("_alert").select(*group, "aircraft_id").distinct().groupBy(*group).agg(F.count("aircraft_id").alias("_alerts"))
+    # One row a date and value on both sides; aggregated together so that NULL values meet too.
+    daily = components.unionByName(alerts, allowMissingColumns=True).groupBy(*group).agg(
+        *[F.sum(c).alias(c) for c in ("_components", "_normal", "_sev_sum", "_sev_n", "_alerts")])
+    return _health(daily, group)
+
+
+def _health(daily: DataFrame, group: list[str]) -> DataFrame:
     return daily.select(
-        "date", *by, safe_ratio(F.col("_normal_components"), F.col("total_components_monitored")).alias("health_ratio"),
-        F.col("aircraft_with_alerts").cast("bigint").alias("aircraft_with_alerts"), "fleet_avg_severity",
-        F.col("total_components_monitored").cast("bigint").alias("total_components_monitored"))
+        *group, safe_ratio(F.col("_normal"), F.col("_components")).alias("health_ratio"),
+        F.coalesce("_alerts", F.lit(0)).cast("bigint").alias("aircraft_with_alerts"),
+        F.try_divide(F.col("_sev_sum").cast("double"), F.col("_sev_n").cast("double")).alias("fleet_avg_severity"),
+        F.col("_components").cast("bigint").alias("total_components_monitored"))
+
+
+#: 2**14 registers count within about 0.8 %, so 5 % is six times that.
+SKETCH_REGISTERS_LOG2 = 14
+
+
+def health_sketches(readings: DataFrame) -> DataFrame:
+    """Per reading date: mergeable sketches of monitored, normal and alerting components and aircraft, and severity sums.
+
+    Sketches of different readings of one date can be stored side by side; ``health_from_sketches`` merges them.
+    """
+    def sketch(c):
+        return F.hll_sketch_agg(c, SKETCH_REGISTERS_LOG2)
+
+    return readings.groupBy(F.to_date("reading_timestamp").alias("date")).agg(
+        sketch("component_id").alias("components"), sketch(F.when(_is("NORMAL"), F.col("component_id"))).alias("normal_components"),
+        sketch(F.when(F.col("status").isin(*ALERTS), F.col("aircraft_id"))).alias("alerting_aircraft"),
+        F.sum("alert_severity_score").alias("severity_sum"), F.count("alert_severity_score").alias("severity_count"))
+
+
+def health_from_sketches(sketches: DataFrame) -> DataFrame:
+    """The columns of ``fleet_health`` per date, with estimated counts and the exact mean severity."""
+    def merged(c):
+        return F.hll_sketch_estimate(F.hll_union_agg(c))
+
+    daily = sketches.groupBy("date").agg(
+        merged("components").alias("_components"), merged("normal_components").alias("_normal"), merged("alerting_aircraft").alias("_alerts"),
+        F.sum("severity_sum").alias("_sev_sum"), F.sum("severity_count").alias("_sev_n"))
+    return _health(daily, ["date"])
 
 
 def fleet_health_mean(health: DataFrame) -> DataFrame:
@@ -222,17 +249,19 @@ def daily_critical_events(readings: DataFrame, by: tuple[str, ...] = ()) -> Data
         F.count(F.when(_is("CRITICAL"), 1)).alias("y"))
 
 
+def dated(readings: DataFrame, lo=None, hi=None) -> DataFrame:
+    """Readings dated in [lo, hi]."""
+    lo, hi = lo or DEFAULT_RANGE[0], hi or DEFAULT_RANGE[1]
+    return readings.where(F.to_date("reading_timestamp").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+
+
 def maintenance_costs(readings: DataFrame, lo=None, hi=None, prices: dict | None = None) -> DataFrame:
     """Per aircraft with readings dated in [lo, hi]: simulated cost, event counts, mean severity, tier."""
-    lo = lo or DEFAULT_RANGE[0]
-    hi = hi or DEFAULT_RANGE[1]
     prices = DEFAULT_PRICES if prices is None else prices
-    day = F.to_date("reading_timestamp")
-    in_range = readings.where(day.between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
     price = F.lit(0)
     for status, amount in reversed(list(prices.items())):
         price = F.when(_is(status), F.lit(int(amount))).otherwise(price)
-    costs = in_range.groupBy("aircraft_id").agg(
+    costs = dated(readings, lo, hi).groupBy("aircraft_id").agg(
         F.sum(price.cast("bigint")).alias("annual_maintenance_cost"),
         F.count(F.when(_is("CRITICAL"), 1)).alias("unplanned_events"),
         F.count(F.when(_is("WARNING"), 1)).alias("warning_events"),

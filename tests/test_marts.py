@@ -142,3 +142,17 @@ def test_approximate_quartiles_within_rank_error(spark, sf01):
             v = r[col]
             assert sum(x < v for x in vals) / len(vals) <= p + 0.01
             assert sum(x <= v for x in vals) / len(vals) >= p - 0.01
+
+
+def test_health_from_merged_sketches_is_close(spark):
+    day = "timestamp_ntz'2024-05-01 00:00:00'"
+    many = spark.range(60_000).selectExpr(
+        "concat('C', id % 20000) AS component_id", "concat('A', id % 3000) AS aircraft_id", f"{day} + make_dt_interval(int(id % 2)) AS reading_timestamp",
+        "CASE WHEN id % 6 < 4 THEN 'NORMAL' WHEN id % 2 = 0 THEN 'CRITICAL' END AS status", "id % 101 AS alert_severity_score")
+    halves = rel.health_sketches(many.where("component_id < 'C2'")).unionByName(rel.health_sketches(many.where("component_id >= 'C2'")))
+    exact = {r.date: r for r in rel.fleet_health(many).collect()}
+    found = {r.date: r for r in rel.health_from_sketches(halves).collect()}
+    assert set(found) == set(exact) and min(r.aircraft_with_alerts for r in exact.values()) == 0 < max(r.aircraft_with_alerts for r in exact.values())
+    for date, r in found.items():
+        assert r.fleet_avg_severity == exact[date].fleet_avg_severity
+        assert tuple(r)[1:3] + tuple(r)[4:] == pytest.approx(tuple(exact[date])[1:3] + tuple(exact[date])[4:], rel=0.05)

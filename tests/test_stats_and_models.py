@@ -242,3 +242,15 @@ def test_each_series_is_forecast_as_if_alone(spark):
         for r in fc.predict(fc.future_dates(own, 90), fc.fit_forecasts(own)).collect():
             assert found.pop((kind, r.ds)) == pytest.approx(tuple(r)[1:])
     assert not found
+
+
+def test_medians_of_all_columns_are_exact(spark):
+    from fleetmart.operators.aggregates import medians
+    rng = np.random.default_rng(5)
+    columns = {"even": rng.normal(size=4000), "odd": np.append(rng.lognormal(0, 30, 3998), [None, np.nan]), "same": np.full(4000, 7.0), "none": np.full(4000, None),
+               "two": rng.choice([1e-300, 1e300], 4000), "ends": np.where(np.arange(4000) % 2, -1.7e308, 1.7e308), "close": 1 + rng.integers(0, 3, 4000) * 2.0 ** -52}
+    rows = [tuple(None if v is None else float(v) for v in row) for row in zip(*columns.values())]
+    found = medians(spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)), list(columns)).first()
+    for name, values in columns.items():
+        known = [v for v in values if v is not None and v == v]
+        assert found[f"_med_{name}"] == (np.median(known) if known else None), name
