@@ -6,6 +6,9 @@ all the tables it changes and then replaces the manifest by a single overwriting
 rename, so readers see either all the previous tables or all the new ones, and a
 run that stops at any point leaves one or the other. One writer at a time may
 publish under a root.
+
+A table may also be kept in buckets by the hash of a key, each with a version of its
+own, so that a change of a few keys rewrites only their buckets.
 """
 
 from __future__ import annotations
@@ -15,9 +18,13 @@ import posixpath
 import time
 import uuid
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MANIFEST = "_TABLES"
+BUCKET = "_bucket"
 
 
 def write_csv(df: DataFrame, path: str) -> str:
@@ -47,8 +54,8 @@ def _hadoop_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def _versions(spark: SparkSession, root: str) -> dict[str, str]:
-    """The current version of every table published under ``root``."""
+def _versions(spark: SparkSession, root: str) -> dict[str, str | dict]:
+    """The current version of every table published under ``root``; of tables in buckets, their number and the version of each."""
     fs, jpath = _hadoop_path(spark, posixpath.join(root, MANIFEST))
     if not fs.exists(jpath):
         return {}
@@ -59,7 +66,7 @@ def _versions(spark: SparkSession, root: str) -> dict[str, str]:
         stream.close()
 
 
-def _replace_manifest(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
+def _replace_manifest(spark: SparkSession, root: str, versions: dict[str, str | dict]) -> None:
     fs, new = _hadoop_path(spark, posixpath.join(root, f"{MANIFEST}.{uuid.uuid4().hex}"))
     out = fs.create(new, True)
     out.write(bytearray(json.dumps(versions, sort_keys=True).encode()))
@@ -71,6 +78,15 @@ def _replace_manifest(spark: SparkSession, root: str, versions: dict[str, str])
     hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(fs.makeQualified(new), target, overwrite)
 
 
+def _new_version() -> str:
+    return f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def bucket_of(key: str, count: int):
+    """The bucket of a key, from 0 to ``count`` - 1."""
+    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+
+
 class Publication:
     """New versions of related tables, which ``commit`` makes current all at once."""
 
@@ -79,12 +95,23 @@ class Publication:
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Store a new version of table ``name`` and return it; readers don't see it yet."""
-        version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        version = _new_version()
         target = posixpath.join(self.root, name, version)
         df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(target)
         self.written[name] = version
         return self.spark.read.schema(df.schema).parquet(target)
 
+    def write_buckets(self, name: str, df: DataFrame, key: str, count: int, touched: Collection[int]) -> None:
+        """Store new versions of the buckets ``touched`` of a table; ``df`` holds all rows that they have from now on, and no others."""
+        version = _new_version()
+        target = posixpath.join(self.root, name, version)
+        placed = df.withColumn(BUCKET, bucket_of(key, count)).hint("rebalance", F.col(BUCKET))
+        placed.write.mode("errorifexists").partitionBy(BUCKET).parquet(target)
+        fs, folder = _hadoop_path(self.spark, target)
+        filled = {f.getPath().getName().partition("=")[2] for f in fs.listStatus(folder) if f.isDirectory()}
+        others = {b: v for b, v in _versions(self.spark, self.root).get(name, {"versions": {}})["versions"].items() if int(b) not in touched}
+        self.written[name] = {"count": count, "versions": others | {b: version for b in filled}}
+
     def commit(self) -> None:
         _replace_manifest(self.spark, self.root, _versions(self.spark, self.root) | self.written)
 
@@ -113,3 +140,15 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"table {name} has not been published under {root}")
     return spark.read.parquet(path)
+
+
+def bucket_count(spark: SparkSession, root: str, name: str) -> int | None:
+    """How many buckets a published table has; None before it is published."""
+    return _versions(spark, root).get(name, {"count": None})["count"]
+
+
+def read_buckets(spark: SparkSession, root: str, name: str, schema, only: Collection[int] | None = None) -> DataFrame:
+    """The rows of a table in buckets, or of the buckets ``only``; empty before it is published."""
+    versions = _versions(spark, root).get(name, {"versions": {}})["versions"]
+    paths = [posixpath.join(root, name, v, f"{BUCKET}={b}") for b, v in versions.items() if only is None or int(b) in only]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

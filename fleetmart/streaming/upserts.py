@@ -1,89 +1,102 @@
 """Key-based merges that keep the trend and retail marts equal to a full rebuild as batches arrive.
 
-State lives in published tables (``fleetmart.sources.publish_tables``): each
-merge writes new versions and swaps them in, so a merge that fails midway
-leaves the previous state. Only the keys a batch touches are recomputed:
-components with new readings for the trends, customers with new orders or
-lines for the retail marts. Merging a batch that was already merged finds no
-new keys and changes nothing.
+State lives in published tables, kept in buckets by key (``fleetmart.sources.sinks``):
+a merge writes new versions of the buckets that hold changed keys and swaps them in
+together, so its cost follows the batch, and a merge that fails midway leaves the
+previous state. Only the keys a batch touches are recomputed: components with new
+readings for the trends, customers with new orders or lines for the retail marts.
+Merging a batch that was already merged finds no new keys and changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetmart.plans import retail as rt
 from fleetmart.plans import telemetry as tel
 from fleetmart.plans import trends as tr
-from fleetmart.sources import publish_tables, read_published
-from fleetmart.sources.sinks import published_path
+from fleetmart.sources import Publication
+from fleetmart.sources.sinks import bucket_count, bucket_of, read_buckets
 
 READINGS, TRENDS = "trend_readings", "sensor_trends"
 ORDERS, ITEMS, ORDERS_MART, CUSTOMERS_MART = "upsert_stg_orders", "upsert_stg_order_items", "orders", "customers"
+#: Buckets of a new state; an existing one keeps its number.
+BUCKETS = 64
 
 
-def _current(spark: SparkSession, state: str, name: str, empty: DataFrame) -> DataFrame:
-    return read_published(spark, state, name) if published_path(spark, state, name) else empty
+def _buckets(df: DataFrame, key: str, count: int) -> set[int]:
+    """The buckets that hold the keys of ``df``, at most ``count``."""
+    return {r[0] for r in df.select(bucket_of(key, count)).distinct().collect()}
 
 
-def merge_trends_batch(spark: SparkSession, state: str, raw_batch: DataFrame) -> DataFrame:
+def merge_trends_batch(spark: SparkSession, state: str, raw_batch: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Merge one batch of raw readings into the trends table by reading_id; returns the new table."""
-    incoming = tel.collapse_repeats(tel.accepted_readings(raw_batch))
-    readings = _current(spark, state, READINGS, incoming.limit(0))
-    new = incoming.join(readings.select("reading_id"), "reading_id", "left_anti")
-    merged = readings.unionByName(new)
-    touched = new.select("component_id").distinct()
-    empty_trends = spark.createDataFrame([], tr.sensor_trends(incoming.limit(0)).schema)
-    trends = _current(spark, state, TRENDS, empty_trends)
-    redone = tr.sensor_trends(merged.join(touched, "component_id", "left_semi"))
-    kept = trends.join(touched, "component_id", "left_anti").select(*tr.TREND_COLUMNS)
-    publish_tables({READINGS: merged.select(*tel.STAGED_COLUMNS), TRENDS: kept.unionByName(redone)}, state)
-    return read_published(spark, state, TRENDS)
-
-
-def _null_safe_semi(df: DataFrame, keys: DataFrame, col: str, how: str) -> DataFrame:
-    k = keys.select(F.col(col).alias("_key"))
+    count, key = bucket_count(spark, state, READINGS) or buckets, "component_id"
+    incoming = tel.stage_telemetry(raw_batch).checkpoint(eager=True)
+    trends_schema = tr.sensor_trends(incoming.limit(0)).schema
+    # Copies of a reading name the same component, so they are in the same bucket.
+    known = read_buckets(spark, state, READINGS, incoming.schema, _buckets(incoming, key, count))
+    new = incoming.join(known.select("reading_id"), "reading_id", "left_anti").select(*incoming.columns).checkpoint(eager=True)
+    changed = _buckets(new, key, count)
+    if changed:
+        merged = read_buckets(spark, state, READINGS, incoming.schema, changed).unionByName(new)
+        touched = new.select(key).distinct()
+        redone = tr.sensor_trends(merged.join(touched, key, "left_semi"))
+        kept = read_buckets(spark, state, TRENDS, trends_schema, changed).join(touched, key, "left_anti")
+        update = Publication(spark, state)
+        update.write_buckets(READINGS, merged, key, count, changed)
+        update.write_buckets(TRENDS, kept.unionByName(redone), key, count, changed)
+        update.commit()
+    return read_buckets(spark, state, TRENDS, trends_schema)
+
+
+def _null_safe(df: DataFrame, keys: DataFrame, col: str, how: str) -> DataFrame:
+    k = keys.select(keys[col].alias("_key"))
     return df.join(k, df[col].eqNullSafe(k["_key"]), how)
 
 
 def merge_retail_batch(
     spark: SparkSession, state: str, orders_batch: DataFrame, items_batch: DataFrame,
-    raw_customers: DataFrame, raw_products: DataFrame, raw_supplies: DataFrame,
+    raw_customers: DataFrame, raw_products: DataFrame, raw_supplies: DataFrame, buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Merge a batch of raw orders and lines; renumber the touched customers' orders; returns customers."""
-    new_orders = rt.stage_orders(orders_batch)
-    new_items = rt.stage_order_items(items_batch)
-    orders = _current(spark, state, ORDERS, new_orders.limit(0))
-    items = _current(spark, state, ITEMS, new_items.limit(0))
-    new_orders = new_orders.join(orders.select("order_id"), "order_id", "left_anti")
-    new_items = new_items.join(items.select("order_item_id"), "order_item_id", "left_anti")
-    all_orders = orders.unionByName(new_orders.select(*orders.columns))
-    all_items = items.unionByName(new_items.select(*items.columns))
-    touched_orders = new_orders.select("order_id").unionByName(new_items.select("order_id")).distinct()
-    touched = all_orders.join(touched_orders, "order_id", "left_semi").select("customer_id").distinct()
-
-    products, supplies = rt.stage_products(raw_products), rt.stage_supplies(raw_supplies)
-    scope = _null_safe_semi(all_orders, touched, "customer_id", "left_semi")
-    scope_items = all_items.join(scope.select("order_id"), "order_id", "left_semi")
-    redone_orders = rt.orders_mart(scope, rt.order_items_mart(scope_items, scope, products, supplies))
-    customers = rt.stage_customers(raw_customers)
-    empty_orders = spark.createDataFrame([], redone_orders.schema)
-    old_orders = _current(spark, state, ORDERS_MART, empty_orders)
-    orders_mart = _null_safe_semi(old_orders, touched, "customer_id", "left_anti").select(
-        *redone_orders.columns).unionByName(redone_orders)
-    first_run = published_path(spark, state, CUSTOMERS_MART) is None
-    if first_run:
-        customers_mart = rt.customers_mart(customers, redone_orders)
-    else:
-        old = read_published(spark, state, CUSTOMERS_MART)
-        in_scope = customers.join(touched, "customer_id", "left_semi")
-        redone = rt.customers_mart(in_scope, redone_orders)
-        customers_mart = old.join(touched, "customer_id", "left_anti").select(*redone.columns).unionByName(redone)
-    publish_tables({ORDERS: all_orders, ITEMS: all_items, ORDERS_MART: orders_mart,
-                    CUSTOMERS_MART: customers_mart}, state)
-    return read_published(spark, state, CUSTOMERS_MART)
-
-
-def orders_table(spark: SparkSession, state: str) -> DataFrame:
-    return read_published(spark, state, ORDERS_MART)
+    """Merge a batch of raw orders and lines; renumber the touched customers' orders; returns customers.
+
+    Orders and both marts are kept by customer, lines by order.
+    """
+    count = bucket_count(spark, state, ORDERS) or bucket_count(spark, state, CUSTOMERS_MART) or buckets
+    orders_in, items_in = (df.checkpoint(eager=True) for df in (rt.stage_orders(orders_batch), rt.stage_order_items(items_batch)))
+    products, supplies, customers = rt.stage_products(raw_products), rt.stage_supplies(raw_supplies), rt.stage_customers(raw_customers)
+
+    def table(name: str, schema, only=None) -> DataFrame:
+        return read_buckets(spark, state, name, schema, only)
+
+    known_orders = table(ORDERS, orders_in.schema, _buckets(orders_in, "customer_id", count))
+    known_items = table(ITEMS, items_in.schema, _buckets(items_in, "order_id", count))
+    new_orders = orders_in.join(known_orders.select("order_id"), "order_id", "left_anti").select(*orders_in.columns).checkpoint(eager=True)
+    new_items = items_in.join(known_items.select("order_item_id"), "order_item_id", "left_anti").select(*items_in.columns).checkpoint(eager=True)
+
+    # New lines may belong to old orders, whose customers only the stored orders know.
+    of_items = table(ORDERS, orders_in.schema).select("order_id", "customer_id").join(new_items.select("order_id").distinct(), "order_id", "left_semi")
+    touched = of_items.unionByName(new_orders.select("order_id", "customer_id")).select("customer_id").distinct().checkpoint(eager=True)
+    changed = _buckets(touched, "customer_id", count)
+    scope = _null_safe(table(ORDERS, orders_in.schema, changed).unionByName(new_orders), touched, "customer_id", "left_semi")
+    scope_items = table(ITEMS, items_in.schema).unionByName(new_items).join(scope.select("order_id"), "order_id", "left_semi")
+    redone_orders = rt.orders_mart(scope, rt.order_items_mart(scope_items, scope, products, supplies)).checkpoint(eager=True)
+    mart_schema = rt.customers_mart(customers.limit(0), redone_orders).schema
+
+    update = Publication(spark, state)
+    if in_orders := _buckets(new_orders, "customer_id", count):
+        update.write_buckets(ORDERS, table(ORDERS, orders_in.schema, in_orders).unionByName(new_orders), "customer_id", count, in_orders)
+    if in_items := _buckets(new_items, "order_id", count):
+        update.write_buckets(ITEMS, table(ITEMS, items_in.schema, in_items).unionByName(new_items), "order_id", count, in_items)
+    if changed:
+        kept = _null_safe(table(ORDERS_MART, redone_orders.schema, changed), touched, "customer_id", "left_anti")
+        update.write_buckets(ORDERS_MART, kept.unionByName(redone_orders), "customer_id", count, changed)
+    if bucket_count(spark, state, CUSTOMERS_MART) is None:  # customers without orders have a row too
+        update.write_buckets(CUSTOMERS_MART, rt.customers_mart(customers, redone_orders), "customer_id", count, range(count))
+    elif changed:
+        redone = rt.customers_mart(customers.join(touched, "customer_id", "left_semi"), redone_orders)
+        kept = table(CUSTOMERS_MART, mart_schema, changed).join(touched, "customer_id", "left_anti")
+        update.write_buckets(CUSTOMERS_MART, kept.unionByName(redone), "customer_id", count, changed)
+    update.commit()
+    return table(CUSTOMERS_MART, mart_schema)

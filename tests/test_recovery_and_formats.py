@@ -80,6 +80,19 @@ def test_merge_that_stopped_can_be_repeated(spark, tmp_path, monkeypatch):
     assert upserts.merge_trends_batch(spark, state, second).count() == 4
 
 
+def test_merges_rewrite_only_the_buckets_of_new_rows(spark, tmp_path):
+    state, good = str(tmp_path), json.dumps(ENVELOPE)
+    rows = readings(spark, [(f"2024-01-{d:02d}T00:00:00", good) for d in range(1, 21)]).withColumn("component_id", F.concat(F.lit("C"), F.col("timestamp").substr(9, 2)))
+    versions = lambda: sinks._versions(spark, state)[upserts.TRENDS]["versions"]
+    upserts.merge_trends_batch(spark, state, rows.where("component_id < 'C20'"), buckets=16)
+    before = versions()
+    assert upserts.merge_trends_batch(spark, state, rows.where("component_id = 'C20'")).count() == 20
+    changed = {b for b, v in versions().items() if before.get(b) != v}
+    assert len(before) > 5 and changed == {str(b) for b in upserts._buckets(rows.where("component_id = 'C20'"), "component_id", 16)}
+    after = versions()
+    assert upserts.merge_trends_batch(spark, state, rows).count() == 20 and versions() == after
+
+
 def test_stream_survives_rejected_and_empty_batches(spark, tmp_path):
     tables, good = str(tmp_path), json.dumps(ENVELOPE)
     batches = [readings(spark, [("n/a", good), ("2024-01-01T00:00:00", "{")]), readings(spark, []), readings(spark, [("2024-01-01T00:00:00", good)] * 2)]
