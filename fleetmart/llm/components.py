@@ -2,7 +2,8 @@
 
 Every step points the neighbours of a node at the smallest node among them, so
 the pairs turn into stars around each component's smallest member in a number of
-steps that grows with the logarithm of the graph. No component meets in one task.
+steps that grows with the logarithm of the graph. The neighbours of one node are joined
+on it, so a large star may fill a partition; Spark's skew join then splits it.
 """
 
 from __future__ import annotations

@@ -4,8 +4,9 @@ Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
 Both hold the words that are common everywhere, and each ends with the terms that
 set its own class apart. A text is cut into short windows, and each is
 compressed with either dictionary: the more bytes the toxic one saves, the closer
-the window is to toxic text. A logistic curve over the largest savings, fitted on
-rows that the dictionaries haven't seen, turns them into a score from 0 to 1.
+the window is to toxic text. A logistic curve over the largest savings turns them
+into a score from 0 to 1. It is fitted on savings with dictionaries that haven't
+seen the row, while the final dictionaries learn from all rows.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from fleetmart.llm.batches import keyed_text, slices
 WINDOW = 72
 #: Words in both dictionaries.
 COMMON = 3000
-#: A term that sets a class apart is this many times as common there, and the chance that any term at all gets in by luck is at most this.
-APART, CHANCE = 5, 0.01
+#: A term that sets a class apart is this many times as common there, and on average at most so many terms get in by luck.
+APART, LUCKY = 5, 1.0
+#: Parts of the labelled rows, each judged by dictionaries from the others.
+PARTS = 4
 LEVEL = 9
 
 
@@ -111,7 +114,7 @@ def dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
             common.update(words)
             places.update(zip([b"", *words], words, [*words[1:], b""]))
         per_class.append((Counter(word for _, word, _ in places), max(1, len(places))))
-    least, contents = np.log(max(1, len(common)) / CHANCE), []
+    least, contents = np.log(max(1, len(common)) / LUCKY), []
     for (own, n), (other, m) in (per_class, per_class[::-1]):
         apart = {w: evidence(c, other[w], n / (n + m)) for w, c in own.items() if (c + 0.5) / n >= APART * (other[w] + 0.5) / m}
         contents.append(sorted((w for w in apart if apart[w] >= least), key=lambda w: (-apart[w], w)))
@@ -122,11 +125,12 @@ def dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
 
 
 def fit(texts: list[str], toxic: np.ndarray, importance: np.ndarray, steps: int = 50) -> Model:
-    """Train the dictionaries on every other row and the curve on the rest."""
-    odd = np.arange(len(texts)) % 2 == 1
+    """Train the dictionaries, and the curve on every row's savings with dictionaries from the other parts of the rows."""
+    part, y, w = np.arange(len(texts)) % PARTS, toxic.astype(float), importance
     pick = lambda mask: [texts[i] for i in np.flatnonzero(mask)]
-    contents = dictionaries(pick(~odd & toxic), pick(~odd & ~toxic))
-    x, y, w = savings(pick(odd), *contents), toxic[odd].astype(float), importance[odd]
+    contents, x = dictionaries(pick(toxic), pick(~toxic)), np.zeros((len(texts), 6))
+    for own in (part == i for i in range(PARTS)):
+        x[own] = savings(pick(own), *dictionaries(pick(~own & toxic), pick(~own & ~toxic)))
     if not len(x):
         return Model(*contents, (0.0,) * 6, (1.0,) * 6, (0.0,) * 7)
     centre, width = x.mean(0), x.std(0) + 1e-9
