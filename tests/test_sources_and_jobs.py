@@ -10,6 +10,7 @@ from fleetmart.jobs import builds, fleet
 from fleetmart.session import workspace
 from fleetmart.sources import publish_table, read_csv, read_jsonl, read_published, read_raw, write_csv, write_jsonl
 from fleetmart.sources.schemas import SCHEMAS
+from tests.compare import assert_same, duck
 
 
 def _rows(df):
@@ -74,3 +75,34 @@ def test_sql_over_all_models(spark, odd):
     assert both.n > 0 and both.readings > 0
     with pytest.raises(Exception, match="no_such_model"):
         spark.sql("SELECT * FROM no_such_model")
+
+
+def test_registry_and_master_keep_every_row(spark, odd):
+    from fleetmart.jobs import fleet
+
+    con = duck(odd)
+    assert_same(fleet.stage_aircraft(spark, odd), con, "SELECT aircraft_id, model, operator, install_date::date, total_flight_hours::bigint, maintenance_protocol, base_location FROM raw_aircraft")
+    assert_same(fleet.stage_components(spark, odd), con, "SELECT component_id, aircraft_id, component_type, install_date::date, expected_life_hours::bigint, maintenance_protocol FROM raw_components")
+
+
+def test_dimension_marts_equal_their_staging(spark, odd):
+    from fleetmart.jobs import retail
+
+    counts = {r[0]: r[1] for r in builds.publish_dimension_marts(spark, odd).collect()}
+    for name, stage in (("locations", retail.stage_locations), ("products", retail.stage_products), ("supplies", retail.stage_supplies)):
+        rows, stored = stage(spark, odd), read_published(spark, workspace(spark, "tables"), name)
+        assert counts[name] == rows.count() and stored.schema.names == rows.schema.names
+        assert stored.exceptAll(rows).isEmpty() and rows.exceptAll(stored).isEmpty()
+
+
+def test_experiment_report_repeats_its_parts(spark, odd):
+    from fleetmart.jobs import experiment
+
+    (report,) = experiment.experiment_report(spark, odd).collect()
+    arms = {r.maintenance_protocol: r for r in experiment.failure_rate_intervals(spark, odd).collect()}
+    standard, predictive = arms["standard"], arms["predictive_v2"]
+    assert (report.standard_rate, report.standard_ci_low, report.standard_ci_high) == tuple(standard)[1:4]
+    assert (report.predictive_rate, report.predictive_ci_low, report.predictive_ci_high) == tuple(predictive)[1:4]
+    assert report.absolute_reduction == abs(standard.failure_rate - predictive.failure_rate) and report.intervals_overlap == standard.intervals_overlap
+    assert report.t_p_value == pytest.approx(experiment.severity_welch_test(spark, odd).first().p_value)
+    assert report.chi2_p_value == pytest.approx(experiment.protocol_failure_chi_square(spark, odd).first().p_value) and 0 <= report.logistic_auc <= 1
