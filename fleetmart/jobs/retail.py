@@ -54,6 +54,11 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return sales.customer_cohort_retention(stage_customers(spark, root), stage_orders(spark, root))
 
 
+def supply_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return sales.supply_demand_forecast(stage_locations(spark, root), stage_supplies(spark, root),
+                                        stage_orders(spark, root), stage_order_items(spark, root))
+
+
 def order_items_mart(spark: SparkSession, root: str) -> DataFrame:
     """The order-line mart, published as the ``order_items`` table."""
     return publish_result(spark, "order_items", order_items_of(spark, root))

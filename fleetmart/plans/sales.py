@@ -1,7 +1,9 @@
-"""Sales over time: monthly sales of each store, and how cohorts of new customers come back."""
+"""Sales over time: monthly sales of each store, how cohorts of new customers come back, and the supplies that stores will need."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,3 +54,36 @@ def customer_cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFr
         "cohort_month", "months_since", "cohort_size", F.coalesce("active_customers", F.lit(0)).alias("active_customers"),
         (F.coalesce("active_customers", F.lit(0)) / F.col("cohort_size")).alias("retention"),
         F.coalesce("revenue", F.lit(0)).cast("decimal(26,2)").alias("revenue"))
+
+
+def supply_demand_forecast(locations: DataFrame, supplies: DataFrame, orders: DataFrame, items: DataFrame,
+                           cutoff: dt.date = dt.date(2024, 12, 1), horizon: int = 28, recent: int = 182) -> DataFrame:
+    """Per store and supply: the units used in ``horizon`` days from ``cutoff`` on, and the forecast of them from earlier sales.
+
+    A line uses one unit of each supply of its product. The forecast is what the store used in the
+    ``recent`` days before the cutoff, times the season: how all sales of the horizon a year ago compared
+    with those of the recent days before it. 52 weeks make that year, so weekdays match. Sales that
+    don't reach back that far, or were none then, count as even over the year.
+    """
+    start, year = F.lit(cutoff), 364
+    from_cutoff = F.datediff("order_date", start)
+    periods = {"used": (0, horizon), "recent": (-recent, 0), "season": (-year, horizon - year), "before": (-year - recent, -year)}
+    if horizon > year:
+        raise ValueError("the horizon may be 364 days at most")
+    dated = orders.select("order_id", "location_id", from_cutoff.alias("_day")).where(F.col("_day") < horizon)
+    reached = dated.agg((F.min("_day") <= -year - recent).alias("_reached"))
+    known = dated.where(F.col("_day") >= -year - recent).join(locations.select("location_id").distinct(), "location_id", "left_semi")
+    inside = lambda first, end: F.count(F.when((F.col("_day") >= first) & (F.col("_day") < end), 1))
+    # One row per store and product; everything after this line is small.
+    sold = items.select("order_id", "product_id").join(known, "order_id").groupBy("location_id", "product_id").agg(
+        *[inside(*days).alias(name) for name, days in periods.items()]).checkpoint(eager=True)
+    even = F.lit(horizon / recent)
+    season = attach_one_row(sold.agg(F.sum("season").alias("season"), F.sum("before").alias("before")), reached).select(
+        F.when(F.col("_reached") & (F.col("season") > 0) & (F.col("before") > 0), F.col("season") / F.col("before")).otherwise(even).alias("_season"))
+    recipes = supplies.select("supply_id", "product_id").distinct()
+    units = sold.join(recipes, "product_id").groupBy("location_id", "supply_id").agg(F.sum("used").alias("used"), F.sum("recent").alias("recent"))
+    catalogue = recipes.agg(F.collect_set("supply_id").alias("_supplies"))
+    grid = attach_one_row(locations.select("location_id").distinct(), catalogue).select("location_id", F.explode("_supplies").alias("supply_id"))
+    return attach_one_row(grid.join(units, ["location_id", "supply_id"], "left"), season).select(
+        "location_id", "supply_id", F.coalesce("used", F.lit(0)).cast("bigint").alias("used_quantity"),
+        (F.coalesce("recent", F.lit(0)) * F.col("_season")).alias("forecast_quantity"))

@@ -1,4 +1,4 @@
-"""Structured Streaming ingest of raw readings, with an optional daily fleet-health table.
+"""Structured Streaming ingest of raw readings, with optional tables of daily fleet health and of alert episodes.
 
 Each micro-batch is validated and staged on its own. Rows go to
 ``<tables>/stg_telemetry/batch=<id>/reading_date=<day>/`` and rejected rows
@@ -15,6 +15,12 @@ day partition.
 With ``health`` on, every batch then recomputes the fleet-health rows of the
 days it touched from all staged rows of those days and replaces just those
 day partitions of ``<tables>/fleet_health``.
+
+With ``episodes`` on, every batch replaces the runs of alerts of the days it
+touched in ``<tables>/alert_runs``. It then joins the runs of the components in
+its buckets into episodes anew, so a late reading lengthens, joins, splits or
+ends earlier episodes. Runs are far narrower than readings, and those of
+untouched days are only read.
 """
 
 from __future__ import annotations
@@ -26,13 +32,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetmart.plans import episodes as eps
 from fleetmart.plans import reliability as rel
 from fleetmart.plans import telemetry as tel
+from fleetmart.sources import Publication
 from fleetmart.sources.schemas import RAW_TELEMETRY
+from fleetmart.sources.sinks import bucket_count, bucket_of, read_buckets
 
 STAGED = "stg_telemetry"
 QUARANTINE = "telemetry_quarantine"
 HEALTH = "fleet_health"
+RUNS, EPISODES = "alert_runs", "alert_episodes"
+#: Buckets of a new table of episodes; an existing one keeps its number.
+EPISODE_BUCKETS = 64
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -53,8 +65,23 @@ def _staged(spark: SparkSession, tables: str) -> DataFrame:
     return _read(spark, tables, STAGED, StructType([*columns]).add("batch", "integer").add("reading_date", "date"))
 
 
-def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: str, health: bool) -> None:
-    """Stage one micro-batch of raw readings (and refresh the health of the days it touched)."""
+def _update_episodes(spark: SparkSession, tables: str, touched: DataFrame, fresh: DataFrame) -> None:
+    """Bring the episodes of the components in ``fresh`` up to date; ``touched`` holds all staged rows of its days."""
+    runs = eps.hourly_runs(touched)
+    by_day = runs.withColumn("reading_date", F.to_date("started_at"))
+    (tel.by_day(by_day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("reading_date")
+     .parquet(posixpath.join(tables, RUNS)))
+    count = bucket_count(spark, tables, EPISODES) or EPISODE_BUCKETS
+    bucket = bucket_of("component_id", count)
+    changed = {r[0] for r in fresh.select(bucket).distinct().collect()}  # at most ``count``
+    stored = _read(spark, tables, RUNS, by_day.schema).where(bucket.isin(changed))
+    update = Publication(spark, tables)
+    update.write_buckets(EPISODES, eps.episodes_of_runs(stored), "component_id", count, changed)
+    update.commit()
+
+
+def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: str, health: bool, episodes: bool = False) -> None:
+    """Stage one micro-batch of raw readings (and refresh the health of the days and the episodes it touched)."""
     validated = tel.validate_readings(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tel.quarantined(validated).write.mode("overwrite").parquet(
@@ -67,8 +94,10 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: st
         fresh = fresh.join(earlier.select("reading_date", "reading_id"), ["reading_date", "reading_id"], "left_anti")
         tel.by_day(fresh).write.mode("overwrite").partitionBy("reading_date").parquet(
             posixpath.join(tables, STAGED, f"batch={batch_id}"))
+        touched = _staged(spark, tables).where(F.col("reading_date").isin(days) & (F.col("batch") <= batch_id))
+        if episodes and days:
+            _update_episodes(spark, tables, touched, fresh)
         if health and days:
-            touched = _staged(spark, tables).where(F.col("reading_date").isin(days) & (F.col("batch") <= batch_id))
             daily = rel.fleet_health(touched.drop("batch", "reading_date"))
             (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
              .parquet(posixpath.join(tables, HEALTH)))
@@ -78,13 +107,13 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: st
 
 def start_telemetry_stream(
     spark: SparkSession, source: str, tables: str, checkpoint: str, *, fmt: str = "parquet",
-    health: bool = False, max_files_per_trigger: int = 1, available_now: bool = True,
+    health: bool = False, episodes: bool = False, max_files_per_trigger: int = 1, available_now: bool = True,
 ):
     """Start the ingest stream over files arriving in ``source``; returns the StreamingQuery."""
     reader = spark.readStream.schema(RAW_TELEMETRY).option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.format(fmt).load(source)
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: stage_batch(spark, df, batch_id, tables, health)).option("checkpointLocation", checkpoint)
+        lambda df, batch_id: stage_batch(spark, df, batch_id, tables, health, episodes)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -103,3 +132,8 @@ def health_table(spark: SparkSession, tables: str) -> DataFrame:
     health = rel.fleet_health(staged_table(spark, tables).limit(0)).schema
     return _read(spark, tables, HEALTH, health).select(
         "date", "health_ratio", "aircraft_with_alerts", "fleet_avg_severity", "total_components_monitored")
+
+
+def episodes_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The alert episodes of all readings staged so far."""
+    return read_buckets(spark, tables, EPISODES, eps.alert_episodes(staged_table(spark, tables).limit(0)).schema)
