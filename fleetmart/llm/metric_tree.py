@@ -2,11 +2,13 @@
 
 Vectors become whole numbers, floor(scale * x). One more coordinate gives every
 candidate the length of the longest, and the largest inner products are then the
-smallest Euclidean distances, a metric. Each block of candidates gets an M-tree:
-pages of entries with a covering radius and the distance to their parent. A
-query visits pages best first. The stored distances and the triangle inequality
-rule out entries before their own distance is computed. Every query meets every
-block, in groups of bounded size, and keeps its k best of each block.
+smallest Euclidean distances, a metric. An M-tree has pages of entries with a
+covering radius and the distance to their parent. Its top page is shared: every
+candidate joins the nearest routing vector, and the members of each make up one
+or more blocks with a tree of their own. A query first searches the blocks of its
+nearest routing vector, then only those whose radius leaves room for a score among
+its k best so far. In a tree it visits pages best first; the stored distances and
+the triangle inequality rule out entries before their own distance is computed.
 """
 
 from __future__ import annotations
@@ -20,9 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.llm.embedding_near_duplicates import valid_vectors
+from fleetmart.llm.stored import Run
 
 #: Candidates of one tree, queries that a task runs over it, and entries of a page.
 CANDIDATES, QUERIES, PAGE = 8192, 2048, 128
+#: Routing vectors of the top page, at most; every task holds them.
+ROUTES = 256
 #: Distances are sums of squares of whole numbers; rounding their roots stays below this.
 SLACK = 1e-6
 
@@ -51,6 +56,19 @@ class MTree:
         inner = self.vectors[rows] @ self.vectors[a] + self.extra[rows] * self.extra[a]
         return np.sqrt(np.maximum(0.0, 2.0 * self.longest - 2 * inner))
 
+    def distance(self, squares: np.ndarray | float, scores: np.ndarray | float) -> np.ndarray:
+        """Distances of candidates from queries with these squared lengths and inner products."""
+        return np.sqrt(np.maximum(0.0, squares + float(self.longest) - 2 * scores))
+
+    def from_queries(self, queries: np.ndarray) -> np.ndarray:
+        """Distances of all candidates from each query."""
+        return self.distance((queries * queries).sum(1).astype(float)[:, None], queries.astype(float) @ self.vectors.T)
+
+    def from_candidates(self, others: np.ndarray) -> np.ndarray:
+        """Distances of all candidates from each of ``others``, candidates of another tree."""
+        extra = np.sqrt((self.longest - (others * others).sum(1)).astype(float))
+        return self.distance(float(self.longest), others.astype(float) @ self.vectors.T + np.outer(extra, self.extra))
+
     def _page(self, rows: np.ndarray, parent: int | None) -> Page:
         to_parent = lambda r: self._between(parent, r) if parent is not None else np.zeros(len(r))
         if len(rows) <= PAGE:
@@ -65,13 +83,13 @@ class MTree:
         return Page(routing[filled], to_parent(routing[filled]), np.array([apart[i][nearest == i].max() for i in filled]),
                     [self._page(rows[nearest == i], routing[i]) for i in filled])
 
-    def search(self, query: np.ndarray, k: int, ids: np.ndarray, own) -> list[tuple[int, object]]:
-        """The k best (score, id), ties to the smaller id, without entries whose id is ``own``."""
-        base = float(query @ query) + self.longest
-        distance = lambda inner: np.sqrt(np.maximum(0.0, base - 2 * inner))
+    def search(self, query: np.ndarray, k: int, ids: np.ndarray, own, least: float = -np.inf) -> list[tuple[int, object]]:
+        """The k best (score, id), ties to the smaller id, without entries whose id is ``own``; scores below ``least`` may be left out."""
+        square = float(query @ query)
+        distance = lambda inner: self.distance(square, inner)
         query = query.astype(float)
         best: list[tuple[int, object]] = []
-        limit = np.inf
+        limit = float(distance(least))
         queue = [(0.0, 0, self.root, None)]
         pushed = 0
         while queue:
@@ -95,7 +113,7 @@ class MTree:
                 best += [(int(inner[i]), ids[page.rows[open_to[i]]]) for i in near if ids[page.rows[open_to[i]]] != own]
                 best = sorted(best, key=lambda s: (-s[0], s[1]))[:k]
                 if len(best) == k:
-                    limit = float(distance(np.float64(best[-1][0])))
+                    limit = min(limit, float(distance(best[-1][0])))
         return best
 
 
@@ -113,32 +131,74 @@ def top_products(table: DataFrame, queries: DataFrame, k: int = 10, scale: int =
         return (valid_vectors(df, vector_col, id_col, zero=True)
                 .select("vec_id", F.transform("vector", lambda x: F.floor(x.cast("double") * scale)).alias("vector")))
 
+    spark, run = table.sparkSession, Run(table.sparkSession, "top-products")
     candidates, asked = whole(table), whole(queries)
+    kind = dict(candidates.dtypes)["vec_id"]
     square = F.aggregate("vector", F.lit(0).cast("long"), lambda s, x: s + x * x)
     rows, longest, width = candidates.agg(F.count("*"), F.max(square), F.max(F.size("vector"))).first()
-    number, wider = asked.agg(F.count("*"), F.max(F.size("vector"))).first()
-    width = max(width or 1, wider or 1)
-    blocks, groups = max(1, -(-rows // CANDIDATES)), max(1, -(-number // QUERIES))
-    kind = dict(candidates.dtypes)["vec_id"]
+    if not rows:
+        return spark.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score long")
+    width = max(width, asked.agg(F.max(F.size("vector"))).first()[0] or 1, 1)
 
     def matrix(vectors: pd.Series) -> np.ndarray:
         out = np.zeros((len(vectors), width), np.int64)
         for row, v in zip(out, vectors):
-            row[:len(v)] = v
+            row[:len(v)] = v[:width]
         return out
 
+    # Every candidate joins the nearest of a few of them, which form the top page of the tree.
+    first = candidates.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(ROUTES, -(-rows // CANDIDATES))).toPandas()
+    top = MTree(matrix(first.vector), longest)
+
+    def placed(batches):
+        for batch in batches:
+            away = top.from_candidates(matrix(batch.vector))
+            yield batch.assign(cell=away.argmin(1), away=away.min(1))
+
+    members = run.store(candidates.mapInPandas(placed, f"vec_id {kind}, vector array<long>, cell long, away double"), "candidates")
+    cells = members.groupBy("cell").agg(F.count("*").alias("rows"), F.max("away").alias("radius")).orderBy("cell").toPandas()  # at most ROUTES rows
+    routes, radii, numbers = cells.cell.to_numpy(), cells.radius.to_numpy(), cells.cell.tolist()
+
+    def nearest(batches):
+        for batch in batches:
+            away = top.from_queries(matrix(batch.vector))[:, routes]
+            yield batch.assign(cell=routes[away.argmin(1)], least=None)
+
+    def others(batches):
+        """Queries with each further cell that can hold a score of ``least`` or more."""
+        for batch in batches:
+            vectors = matrix(batch.vector)
+            away = top.from_queries(vectors)[:, routes]
+            least = batch.least.astype(float).fillna(-np.inf).to_numpy()
+            limit = top.distance((vectors * vectors).sum(1), least)
+            query, cell = np.nonzero((away - radii <= limit[:, None] + SLACK) & (routes != batch.cell.to_numpy()[:, None]))
+            yield batch.iloc[query].assign(cell=routes[cell])
+
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(left) and len(right):
             tree, ids = MTree(matrix(left.vector), longest), left.vec_id.to_numpy()
-            for own, query in zip(right.vec_id, matrix(right.vector)):
-                found += [(own, i, score) for score, i in tree.search(query, k, ids, own)]
+            for own, query, least in zip(right.vec_id, matrix(right.vector), right.least.astype(float).fillna(-np.inf)):
+                found += [(own, i, score) for score, i in tree.search(query, k, ids, own, least)]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
-    dealt = candidates.withColumn("block", part(blocks)).withColumn("part", every(groups)).groupBy("block", "part")
-    found = dealt.cogroup(asked.withColumn("part", part(groups)).withColumn("block", every(blocks)).groupBy("block", "part")).applyInPandas(
-        search, f"query_id {kind}, vec_id {kind}, score long")
+    def met(sent: DataFrame) -> DataFrame:
+        """The k best of each block in the cells that the queries are sent to; cells without queries are left out."""
+        number = {r.cell: r["count"] for r in sent.groupBy("cell").count().collect()}
+        sizes = [(c, -(-n // CANDIDATES), -(-number[c] // QUERIES)) for c, n in zip(numbers, cells.rows.tolist()) if c in number]
+        plan = F.broadcast(spark.createDataFrame(sizes, "cell long, blocks long, groups long"))
+        part = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n))
+        every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+        keys = ["cell", "block", "part"]
+        left = members.join(plan, "cell").withColumn("block", part("blocks")).withColumn("part", every("groups")).select("vec_id", "vector", *keys)
+        right = sent.join(plan, "cell").withColumn("part", part("groups")).withColumn("block", every("blocks")).select("vec_id", "vector", "least", *keys)
+        return run.store(left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, f"query_id {kind}, vec_id {kind}, score long"), "found")
+
+    sent = f"vec_id {kind}, vector array<long>, cell long, least long"
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    at_first = run.store(asked.mapInPandas(nearest, sent), "queries")
+    found = met(at_first)
+    reached = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+    further = at_first.drop("least").join(reached, "vec_id", "left").select("vec_id", "vector", "cell", "least")
+    found = found.unionByName(met(run.store(further.mapInPandas(others, sent), "queries")))
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -26,6 +26,31 @@ def test_top_products_equal_a_full_scan(spark, monkeypatch):
     assert metric_tree.top_products(table.limit(0), table).count() == 0
 
 
+def test_search_skips_blocks_that_hold_no_top_score(spark, monkeypatch):
+    monkeypatch.setattr(metric_tree, "CANDIDATES", 50)
+    rng = np.random.default_rng(6)
+    centres = 3 * np.eye(8)
+    vectors = (centres[np.arange(800) % 8] + rng.normal(scale=0.05, size=(800, 8))).tolist() + [centres[0].tolist()] * 300  # a third are alike
+    table = spark.createDataFrame([*enumerate(vectors)], "vec_id long, embedding array<double>")
+    stored, store = [], Run.store
+
+    def noted(run, df, name="step"):
+        out = store(run, df, name)
+        stored.append((name, out))
+        return out
+
+    monkeypatch.setattr(Run, "store", noted)
+    found = metric_tree.top_products(table, table.where("vec_id % 20 = 0"), k=5).collect()
+    whole = np.floor(1024 * np.array(vectors)).astype(int)
+    for q in range(0, 1100, 20):
+        scores = whole @ whole[q]
+        best = sorted((i for i in range(1100) if i != q), key=lambda i: (-scores[i], i))[:5]
+        assert [(r.vec_id, r.score) for r in sorted((r for r in found if r.query_id == q), key=lambda r: r["rank"])] == [(i, scores[i]) for i in best]
+    cells = next(df for name, df in stored if name == "candidates").select("cell").distinct().count()
+    sent = [df.count() for name, df in stored if name == "queries"]
+    assert cells > 5 and sent[0] == 55 and sum(sent) < 55 * cells / 2
+
+
 def expected_targets(sizes: dict, weights=(3, 1, 2)) -> dict:
     order = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
     weight = {s: weights[i % 3] for i, s in enumerate(order)}
