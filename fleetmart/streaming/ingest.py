@@ -65,15 +65,16 @@ def _staged(spark: SparkSession, tables: str) -> DataFrame:
     return _read(spark, tables, STAGED, StructType([*columns]).add("batch", "integer").add("reading_date", "date"))
 
 
-def _update_episodes(spark: SparkSession, tables: str, touched: DataFrame, fresh: DataFrame) -> None:
-    """Bring the episodes of the components in ``fresh`` up to date; ``touched`` holds all staged rows of its days."""
-    runs = eps.hourly_runs(touched)
-    by_day = runs.withColumn("reading_date", F.to_date("started_at"))
-    (tel.by_day(by_day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("reading_date")
-     .parquet(posixpath.join(tables, RUNS)))
+def _update_episodes(spark: SparkSession, tables: str, touched: DataFrame, batch_id: int) -> None:
+    """Bring the episodes of the components in a batch up to date; ``touched`` holds all staged rows of its days."""
     count = bucket_count(spark, tables, EPISODES) or EPISODE_BUCKETS
     bucket = bucket_of("component_id", count)
-    changed = {r[0] for r in fresh.select(bucket).distinct().collect()}  # at most ``count``
+    changed = {r[0] for r in touched.where(F.col("batch") == batch_id).select(bucket).distinct().collect()}  # at most ``count``
+    if not changed:
+        return
+    by_day = eps.hourly_runs(touched).withColumn("reading_date", F.to_date("started_at"))
+    (tel.by_day(by_day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("reading_date")
+     .parquet(posixpath.join(tables, RUNS)))
     stored = _read(spark, tables, RUNS, by_day.schema).where(bucket.isin(changed))
     update = Publication(spark, tables)
     update.write_buckets(EPISODES, eps.episodes_of_runs(stored), "component_id", count, changed)
@@ -96,7 +97,7 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: st
             posixpath.join(tables, STAGED, f"batch={batch_id}"))
         touched = _staged(spark, tables).where(F.col("reading_date").isin(days) & (F.col("batch") <= batch_id))
         if episodes and days:
-            _update_episodes(spark, tables, touched, fresh)
+            _update_episodes(spark, tables, touched, batch_id)
         if health and days:
             daily = rel.fleet_health(touched.drop("batch", "reading_date"))
             (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")

@@ -55,7 +55,7 @@ def test_late_and_repeated_readings_correct_episodes(spark, tmp_path):
     rows = _readings(4, 150)  # in no order of time, so that every batch is late for some episodes
     tables = str(tmp_path)
     assert ingest.episodes_table(spark, tables).count() == 0
-    batches = [rows[:60], rows[60:149] + rows[:20], [], rows[149:]]
+    batches = [rows[:60], rows[60:149] + rows[:20], rows[:9], [], rows[149:]]  # the third has only repeats
     for i, batch in enumerate(batches):
         for _ in range(1 + (i == 1)):  # the second batch is replayed, as after a failure
             ingest.stage_batch(spark, telemetry(spark, batch), i, tables, health=False, episodes=True)
