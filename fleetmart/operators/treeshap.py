@@ -1,8 +1,7 @@
 """Path-dependent tree attributions (Lundberg et al., 2020) for Spark tree ensembles.
 
-Spark saves a fitted ensemble as Parquet node tables (split feature,
-threshold, children, leaf value and training count per node). Those tables
-are model-sized, so they are read once. What a leaf adds to a row depends only on
+Trees are node arrays (split feature, threshold, sides, value and training count per
+node), which are model-sized. What a leaf adds to a row depends only on
 which of its path's features lead there, so that is tabled once per leaf, and
 whole batches of rows look it up on the executors.
 """
@@ -15,33 +14,20 @@ from math import factorial
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.operators.sparse_trees import TreeEnsemble, held_values
 
-def load_trees(spark: SparkSession, model, folder: str) -> list[dict]:
-    """Node arrays of each tree of a fitted Spark tree ensemble, in tree order."""
-    path = posixpath.join(folder, "model")
-    model.write().overwrite().save(path)
-    nodes = spark.read.parquet(posixpath.join(path, "data")).select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount", "nodeData.leftChild",
-        "nodeData.rightChild", "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold",
-    ).toPandas()
-    trees = []
-    for _, t in nodes.sort_values(["treeID", "id"]).groupby("treeID", sort=True):
-        size = int(t["id"].max()) + 1
-        tree = {k: np.zeros(size, dtype=kind) for k, kind in
-                (("left", np.int64), ("right", np.int64), ("feature", np.int64), ("threshold", float),
-                 ("value", float), ("cover", float))}
-        ids = t["id"].to_numpy()
-        tree["left"][ids] = t["leftChild"].to_numpy()
-        tree["right"][ids] = t["rightChild"].to_numpy()
-        tree["feature"][ids] = t["featureIndex"].to_numpy()
-        tree["threshold"][ids] = [v[0] if v is not None and len(v) else 0.0 for v in t["leftCategoriesOrThreshold"]]
-        tree["value"][ids] = t["prediction"].to_numpy()
-        tree["cover"][ids] = t["rawCount"].to_numpy()
-        trees.append({k: v.tolist() for k, v in tree.items()})
+#: Attributions that a task holds at once.
+VALUES_AT_ONCE = 1 << 20
+
+
+def load_trees(spark: SparkSession, model: TreeEnsemble, folder: str) -> list[dict]:
+    """Node arrays of each tree of a fitted ensemble, in tree order; ``folder`` keeps them as a Parquet table."""
+    trees = [{k: v.tolist() for k, v in vars(tree).items()} for tree in model.trees]
+    nodes = pd.concat([pd.DataFrame(tree).assign(tree=i, node=range(len(tree["left"]))) for i, tree in enumerate(trees)])
+    spark.createDataFrame(nodes).write.mode("overwrite").parquet(posixpath.join(folder, "nodes"))
     return trees
 
 
@@ -147,19 +133,22 @@ def ensemble_attributions(
     shared = rows.sparkSession.sparkContext.broadcast(tables)
     used_names = [names[f] for f in used]
 
+    rows_at_once = max(1, VALUES_AT_ONCE // max(1, len(used)))
+
     def explain(batches):
-        for pdf in batches:
-            x = held_features(pdf["_places"], pdf["_values"], used)
-            phi, margin = np.zeros(x.shape), np.zeros(len(x))
-            for weight, leaves in shared.value:
-                part, output = explain_rows(x, leaves)
-                phi += weight * part
-                margin += weight * output
-            yield pd.DataFrame({key: np.repeat(pdf[key].to_numpy(), len(used)), "feature": np.tile(np.array(used_names, dtype=object), len(x)),
-                                "feature_value": x.ravel(), "attribution": phi.ravel(), "base_value": base,
-                                "margin": np.repeat(margin, len(used))})
-
-    vector = F.unwrap_udt(F.col(features_col))  # sparse vectors stay so; dense ones have no places
-    places = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
+        for batch in batches:
+            for start in range(0, len(batch), rows_at_once):
+                pdf = batch.iloc[start:start + rows_at_once]
+                x = held_features(pdf["_places"], pdf["_values"], used)
+                phi, margin = np.zeros(x.shape), np.zeros(len(x))
+                for weight, leaves in shared.value:
+                    part, output = explain_rows(x, leaves)
+                    phi += weight * part
+                    margin += weight * output
+                yield pd.DataFrame({key: np.repeat(pdf[key].to_numpy(), len(used)), "feature": np.tile(np.array(used_names, dtype=object), len(x)),
+                                    "feature_value": x.ravel(), "attribution": phi.ravel(), "base_value": base,
+                                    "margin": np.repeat(margin, len(used))})
+
+    places, values = held_values(F.col(features_col))
     schema = f"{key} string, feature string, feature_value double, attribution double, base_value double, margin double"
-    return rows.select(key, places.alias("_places"), vector["values"].alias("_values")).mapInPandas(explain, schema)
+    return rows.select(key, places.alias("_places"), values.alias("_values")).mapInPandas(explain, schema)

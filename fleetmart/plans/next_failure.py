@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ def fit_next_failure(snapshots: DataFrame, seed: int = 42, trees: int = 200, dep
     prepare = Pipeline(stages=[
         StringIndexer(inputCols=list(CATEGORIES), outputCols=indexed, stringOrderType="alphabetAsc", handleInvalid="keep"),
         VectorAssembler(inputCols=[*indexed, *numbers], outputCol="features")]).fit(rows)
-    forest = ml.random_forest(prepare.transform(rows), "label", trees=trees, depth=depth, seed=seed)
+    forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, seed=seed).fit(prepare.transform(rows))
     return PipelineModel(stages=[*prepare.stages, forest])
 
 
