@@ -14,9 +14,11 @@ from math import factorial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.llm.batches import slices
 from fleetmart.operators.sparse_trees import TreeEnsemble, held_values
 
 #: Attributions that a task holds at once.
@@ -136,19 +138,19 @@ def ensemble_attributions(
     rows_at_once = max(1, VALUES_AT_ONCE // max(1, len(used)))
 
     def explain(batches):
-        for batch in batches:
-            for start in range(0, len(batch), rows_at_once):
-                pdf = batch.iloc[start:start + rows_at_once]
-                x = held_features(pdf["_places"], pdf["_values"], used)
-                phi, margin = np.zeros(x.shape), np.zeros(len(x))
-                for weight, leaves in shared.value:
-                    part, output = explain_rows(x, leaves)
-                    phi += weight * part
-                    margin += weight * output
-                yield pd.DataFrame({key: np.repeat(pdf[key].to_numpy(), len(used)), "feature": np.tile(np.array(used_names, dtype=object), len(x)),
-                                    "feature_value": x.ravel(), "attribution": phi.ravel(), "base_value": base,
-                                    "margin": np.repeat(margin, len(used))})
+        for part in slices(batches, rows_at_once):
+            keys, places, values = part.columns
+            x = held_features(places.to_pandas(), values.to_pandas(), used)
+            phi, margin = np.zeros(x.shape), np.zeros(len(x))
+            for weight, leaves in shared.value:
+                found, output = explain_rows(x, leaves)
+                phi += weight * found
+                margin += weight * output
+            yield pa.RecordBatch.from_arrays(
+                [keys.take(pa.array(np.repeat(np.arange(len(x)), len(used)))), pa.array(used_names, pa.string()).take(pa.array(np.tile(np.arange(len(used)), len(x)))),
+                 pa.array(x.ravel()), pa.array(phi.ravel()), pa.array(np.full(x.size, base, float)), pa.array(np.repeat(margin, len(used)))],
+                [key, "feature", "feature_value", "attribution", "base_value", "margin"])
 
     places, values = held_values(F.col(features_col))
     schema = f"{key} string, feature string, feature_value double, attribution double, base_value double, margin double"
-    return rows.select(key, places.alias("_places"), values.alias("_values")).mapInPandas(explain, schema)
+    return rows.select(F.col(key).cast("string"), places.alias("_places"), values.alias("_values")).mapInArrow(explain, schema)
