@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 
 #: Distinct words whose hashes a task keeps; the table is emptied beyond.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 100_000
 #: Shingles whose permutations are held at once while signing.
 SIGNED_AT_ONCE = 1 << 17
 RANK_BITS = 25

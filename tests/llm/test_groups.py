@@ -3,6 +3,7 @@ import itertools
 import numpy as np
 import pytest
 
+from fleetmart.llm import shingles
 from fleetmart.llm.components import connected_components
 from fleetmart.llm.embedding_near_duplicates import embedding_links
 from fleetmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -69,3 +70,9 @@ def test_embedding_links_equal_all_pairs(spark):
     for i, name in enumerate(names):
         assert found[i][1:] == (sum(i in pair for pair in links), name, i == name)
     assert embedding_links(table.limit(0)).count() == 0
+
+
+def test_few_word_hashes_are_kept():
+    for part in range(4):  # words made up for this test
+        shingles.shingle_sets([" ".join(f"w{part}x{i}" for i in range(100_000))], 3)
+    assert len(shingles._hashes()) <= 200_000
