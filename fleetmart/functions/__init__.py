@@ -5,11 +5,11 @@ from fleetmart.functions.scalars import (
     parse_iso_timestamp, round_half_up, safe_ratio, surrogate_key,
 )
 from fleetmart.functions.json import (
-    has_keys, is_json_object, json_number, object_keys, text_fields,
+    json_fault, json_number, text_fields,
 )
 
 __all__ = [
     "cents_to_dollars", "cost_tier", "diff_days", "diff_minutes", "diff_months", "flag_equals",
     "parse_iso_timestamp", "round_half_up", "safe_ratio", "surrogate_key",
-    "has_keys", "is_json_object", "json_number", "object_keys", "text_fields",
+    "json_fault", "json_number", "text_fields",
 ]

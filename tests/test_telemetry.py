@@ -42,6 +42,20 @@ def test_reasons_and_values(spark):
     assert json.loads(flat["R1"]["sensor_readings"]) == {"pressure_psi": 1.5, "temp_c": 2.5}
 
 
+def test_envelopes_are_validated_in_one_parse(spark, tmp_path):
+    telemetry(spark, [reading("R1", "C1", "2024-01-01T00:00:00", properties=_envelope())]).write.parquet(str(tmp_path / "raw"))
+    staged = tel.accepted_readings(spark.read.parquet(str(tmp_path / "raw")))
+    plan = staged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") + plan.count("json_object_keys(") == 1 and staged.count() == 1
+
+
+def test_only_rejected_readings_keep_their_envelope(spark):
+    raw = telemetry(spark, [reading(i, "C1", t, properties=_envelope()) for i, t in (("R1", "2024-01-01T00:00:00"), ("R2", "n/a"))])
+    rows = tel.sorted_out(tel.validate_readings(raw))
+    assert {r.reading_id: r.properties for r in rows.collect()} == {"R1": None, "R2": _envelope()}
+    assert tel.quarantined(rows).drop("reject_reason").collect() == raw.where("reading_id = 'R2'").select(*tel.RAW_COLUMNS).collect()
+
+
 def test_exact_repeats_collapse(spark):
     row = reading("R1", "C1", "2024-01-01T00:00:00")
     raw = telemetry(spark, [row, row, reading("R2", "C1", "2024-01-02T00:00:00")])
