@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,18 @@ from pyspark.sql import functions as F
 
 def unique_violations(df: DataFrame, model: str, column: str) -> DataFrame:
     """Non-NULL values held by more than one row: model, column_name, value, occurrences."""
-    return (df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("value"))
-            .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
-            .select(F.lit(model).alias("model"), F.lit(column).alias("column_name"), "value", "occurrences"))
+    return all_unique_violations([(df, model, column)])
+
+
+def all_unique_violations(columns: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
+    """``unique_violations`` of several columns, each given as (rows, model, column).
+
+    The values of all columns are counted together. If each column were counted on its own, Spark could
+    join the counts partition by partition, and a task would hold the values of all columns at once.
+    """
+    values = reduce(DataFrame.unionByName, [df.where(F.col(c).isNotNull()).select(
+        F.lit(model).alias("model"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for df, model, c in columns])
+    return values.groupBy("model", "column_name", "value").agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
 
 
 def not_null_violations(df: DataFrame, model: str, column: str, key: str) -> DataFrame:

@@ -75,8 +75,7 @@ def _wanted(models: Models, model: str) -> bool:
 
 
 def unique_key_violations(models: Models) -> DataFrame:
-    parts = [q.unique_violations(models[m].select(c), m, c) for m, c in UNIQUE_COLUMNS if _wanted(models, m)]
-    return _union(parts)
+    return q.all_unique_violations([(models[m], m, c) for m, c in UNIQUE_COLUMNS if _wanted(models, m)])
 
 
 def not_null_violations(models: Models) -> DataFrame:

@@ -17,6 +17,14 @@ def test_null_key_fails_only_not_null(spark):
     assert q.accepted_values_violations(df, "m", "k", ["a"]).count() == 0
 
 
+def test_unique_values_of_all_models_are_counted_together(spark):
+    rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "k string")
+    models = checks.Models({"stg_aircraft": lambda: rows.toDF("aircraft_id"), "stg_components": lambda: rows.toDF("component_id")})
+    found = checks.unique_key_violations(models)
+    assert sorted(map(tuple, found.collect())) == [("stg_aircraft", "aircraft_id", "a", 2), ("stg_components", "component_id", "a", 2)]
+    assert checks.unique_key_violations(models)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_relationship_and_expression(spark):
     child = spark.createDataFrame([("c1", "p1"), ("c2", "p9"), ("c3", "p9"), ("c4", None)], "id string, p string")
     parent = spark.createDataFrame([("p1",)], "pid string")
