@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetmart.jobs.common import spread
 from fleetmart.plans import episodes as eps
 from fleetmart.plans import reliability as rel
 from fleetmart.plans import telemetry as tel
@@ -83,16 +84,15 @@ def _update_episodes(spark: SparkSession, tables: str, touched: DataFrame, batch
 
 def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: str, health: bool, episodes: bool = False) -> None:
     """Stage one micro-batch of raw readings (and refresh the health of the days and the episodes it touched)."""
-    validated = tel.validate_readings(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = tel.sorted_out(tel.validate_readings(spread(batch))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tel.quarantined(validated).write.mode("overwrite").parquet(
+        tel.quarantined(rows).write.mode("overwrite").parquet(
             posixpath.join(tables, QUARANTINE, f"batch={batch_id}"))
-        fresh = tel.collapse_repeats(tel.typed_readings(validated)).withColumn(
-            "reading_date", F.to_date("reading_timestamp"))
+        accepted = rows.where(F.col("reject_reason").isNull()).select(*tel.STAGED_COLUMNS, F.to_date("reading_timestamp").alias("reading_date"))
         # The days of one batch: bounded by the calendar, not by the row count.
-        days = [r["reading_date"] for r in fresh.select("reading_date").distinct().collect()]
+        days = [r["reading_date"] for r in accepted.select("reading_date").distinct().collect()]
         earlier = _staged(spark, tables).where(F.col("reading_date").isin(days) & (F.col("batch") < batch_id))
-        fresh = fresh.join(earlier.select("reading_date", "reading_id"), ["reading_date", "reading_id"], "left_anti")
+        fresh = tel.collapse_repeats(accepted).join(earlier.select("reading_date", "reading_id"), ["reading_date", "reading_id"], "left_anti")
         tel.by_day(fresh).write.mode("overwrite").partitionBy("reading_date").parquet(
             posixpath.join(tables, STAGED, f"batch={batch_id}"))
         touched = _staged(spark, tables).where(F.col("reading_date").isin(days) & (F.col("batch") <= batch_id))
@@ -103,7 +103,7 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: st
             (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
              .parquet(posixpath.join(tables, HEALTH)))
     finally:
-        validated.unpersist()
+        rows.unpersist()
 
 
 def start_telemetry_stream(
