@@ -3,8 +3,8 @@
 State lives in published tables, kept in buckets by key (``fleetmart.sources.sinks``):
 a merge writes new versions of the buckets that hold changed keys and swaps them in
 together, so its cost follows the batch, and a merge that fails midway leaves the
-previous state. Only the keys a batch touches are recomputed: components with new
-readings for the trends, customers with new orders or lines for the retail marts.
+previous state. Recomputed are the buckets that hold components with new readings
+for the trends, and the customers with new orders or lines for the retail marts.
 Merging a batch that was already merged finds no new keys and changes nothing.
 """
 
@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmart.jobs.common import spread
 from fleetmart.plans import retail as rt
 from fleetmart.plans import telemetry as tel
 from fleetmart.plans import trends as tr
 from fleetmart.sources import Publication
 from fleetmart.sources.sinks import bucket_count, bucket_of, read_buckets
 
-READINGS, TRENDS = "trend_readings", "sensor_trends"
+TRENDS = "sensor_trends"
 ORDERS, ITEMS, ORDERS_MART, CUSTOMERS_MART = "upsert_stg_orders", "upsert_stg_order_items", "orders", "customers"
 #: Buckets of a new state; an existing one keeps its number.
 BUCKETS = 64
@@ -31,23 +32,20 @@ def _buckets(df: DataFrame, key: str, count: int) -> set[int]:
 
 def merge_trends_batch(spark: SparkSession, state: str, raw_batch: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Merge one batch of raw readings into the trends table by reading_id; returns the new table."""
-    count, key = bucket_count(spark, state, READINGS) or buckets, "component_id"
-    incoming = tel.stage_telemetry(raw_batch).checkpoint(eager=True)
-    trends_schema = tr.sensor_trends(incoming.limit(0)).schema
+    count, key = bucket_count(spark, state, TRENDS) or buckets, "component_id"
+    incoming = tel.accepted_readings(spread(raw_batch)).drop("flight_hours_at_reading").checkpoint(eager=True)
+    schema = tr.sensor_trends(incoming.limit(0)).schema
     # Copies of a reading name the same component, so they are in the same bucket.
-    known = read_buckets(spark, state, READINGS, incoming.schema, _buckets(incoming, key, count))
-    new = incoming.join(known.select("reading_id"), "reading_id", "left_anti").select(*incoming.columns).checkpoint(eager=True)
-    changed = _buckets(new, key, count)
+    known = read_buckets(spark, state, TRENDS, schema, _buckets(incoming, key, count))
+    changed = _buckets(incoming.select(key, "reading_id").join(known.select("reading_id"), "reading_id", "left_anti"), key, count)
     if changed:
-        merged = read_buckets(spark, state, READINGS, incoming.schema, changed).unionByName(new)
-        touched = new.select(key).distinct()
-        redone = tr.sensor_trends(merged.join(touched, key, "left_semi"))
-        kept = read_buckets(spark, state, TRENDS, trends_schema, changed).join(touched, key, "left_anti")
+        # The trends hold all columns that they are made from, and drop repeats.
+        stored = read_buckets(spark, state, TRENDS, schema, changed).select(*incoming.columns)
+        merged = stored.unionByName(incoming.where(bucket_of(key, count).isin(changed)))
         update = Publication(spark, state)
-        update.write_buckets(READINGS, merged, key, count, changed)
-        update.write_buckets(TRENDS, kept.unionByName(redone), key, count, changed)
+        update.write_buckets(TRENDS, tr.sensor_trends(merged), key, count, changed)
         update.commit()
-    return read_buckets(spark, state, TRENDS, trends_schema)
+    return read_buckets(spark, state, TRENDS, schema)
 
 
 def _null_safe(df: DataFrame, keys: DataFrame, col: str, how: str) -> DataFrame:

@@ -80,6 +80,15 @@ def test_merge_that_stopped_can_be_repeated(spark, tmp_path, monkeypatch):
     assert upserts.merge_trends_batch(spark, state, second).count() == 4
 
 
+def test_merged_readings_are_stored_once(spark, tmp_path):
+    state, good = str(tmp_path), json.dumps(ENVELOPE)
+    rows = readings(spark, [(f"2024-01-0{d}T00:00:00", good) for d in range(1, 5)])
+    for batch in (rows.where("reading_id > 'R1'"), rows, rows):
+        merged = upserts.merge_trends_batch(spark, state, batch)
+    assert {r.reading_id: r.recency_rank for r in merged.collect()} == {"R0": 4, "R1": 3, "R2": 2, "R3": 1}
+    assert list(sinks._versions(spark, state)) == [upserts.TRENDS]
+
+
 def test_merges_rewrite_only_the_buckets_of_new_rows(spark, tmp_path):
     state, good = str(tmp_path), json.dumps(ENVELOPE)
     rows = readings(spark, [(f"2024-01-{d:02d}T00:00:00", good) for d in range(1, 21)]).withColumn("component_id", F.concat(F.lit("C"), F.col("timestamp").substr(9, 2)))
