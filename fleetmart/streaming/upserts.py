@@ -20,7 +20,7 @@ from fleetmart.sources import Publication
 from fleetmart.sources.sinks import bucket_count, bucket_of, read_buckets
 
 TRENDS = "sensor_trends"
-ORDERS, ITEMS, ORDERS_MART, CUSTOMERS_MART = "upsert_stg_orders", "upsert_stg_order_items", "orders", "customers"
+ITEMS, ORDERS_MART, CUSTOMERS_MART = "upsert_stg_order_items", "orders", "customers"
 #: Buckets of a new state; an existing one keeps its number.
 BUCKETS = 64
 
@@ -59,32 +59,33 @@ def merge_retail_batch(
 ) -> DataFrame:
     """Merge a batch of raw orders and lines; renumber the touched customers' orders; returns customers.
 
-    Orders and both marts are kept by customer, lines by order.
+    Both marts are kept by customer, lines by order. The orders mart holds all columns of
+    the staged orders, so these are not stored beside it.
     """
-    count = bucket_count(spark, state, ORDERS) or bucket_count(spark, state, CUSTOMERS_MART) or buckets
+    count = bucket_count(spark, state, CUSTOMERS_MART) or buckets
     orders_in, items_in = (df.checkpoint(eager=True) for df in (rt.stage_orders(orders_batch), rt.stage_order_items(items_batch)))
     products, supplies, customers = rt.stage_products(raw_products), rt.stage_supplies(raw_supplies), rt.stage_customers(raw_customers)
 
     def table(name: str, schema, only=None) -> DataFrame:
         return read_buckets(spark, state, name, schema, only)
 
-    known_orders = table(ORDERS, orders_in.schema, _buckets(orders_in, "customer_id", count))
+    known_orders = table(ORDERS_MART, orders_in.schema, _buckets(orders_in, "customer_id", count))
     known_items = table(ITEMS, items_in.schema, _buckets(items_in, "order_id", count))
     new_orders = orders_in.join(known_orders.select("order_id"), "order_id", "left_anti").select(*orders_in.columns).checkpoint(eager=True)
     new_items = items_in.join(known_items.select("order_item_id"), "order_item_id", "left_anti").select(*items_in.columns).checkpoint(eager=True)
+    if bucket_count(spark, state, CUSTOMERS_MART) and new_orders.isEmpty() and new_items.isEmpty():
+        return read_buckets(spark, state, CUSTOMERS_MART, rt.customers_mart(customers, orders_in).schema)
 
     # New lines may belong to old orders, whose customers only the stored orders know.
-    of_items = table(ORDERS, orders_in.schema).select("order_id", "customer_id").join(new_items.select("order_id").distinct(), "order_id", "left_semi")
+    of_items = table(ORDERS_MART, orders_in.schema).select("order_id", "customer_id").join(new_items.select("order_id").distinct(), "order_id", "left_semi")
     touched = of_items.unionByName(new_orders.select("order_id", "customer_id")).select("customer_id").distinct().checkpoint(eager=True)
     changed = _buckets(touched, "customer_id", count)
-    scope = _null_safe(table(ORDERS, orders_in.schema, changed).unionByName(new_orders), touched, "customer_id", "left_semi")
+    scope = _null_safe(table(ORDERS_MART, orders_in.schema, changed).unionByName(new_orders), touched, "customer_id", "left_semi")
     scope_items = table(ITEMS, items_in.schema).unionByName(new_items).join(scope.select("order_id"), "order_id", "left_semi")
     redone_orders = rt.orders_mart(scope, rt.order_items_mart(scope_items, scope, products, supplies)).checkpoint(eager=True)
     mart_schema = rt.customers_mart(customers.limit(0), redone_orders).schema
 
     update = Publication(spark, state)
-    if in_orders := _buckets(new_orders, "customer_id", count):
-        update.write_buckets(ORDERS, table(ORDERS, orders_in.schema, in_orders).unionByName(new_orders), "customer_id", count, in_orders)
     if in_items := _buckets(new_items, "order_id", count):
         update.write_buckets(ITEMS, table(ITEMS, items_in.schema, in_items).unionByName(new_items), "order_id", count, in_items)
     if changed:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetmart.operators.aggregates import bracketed_quantiles
 from fleetmart.plans import telemetry as tel
 from fleetmart.sources import publish_tables, read_csv, read_published, read_raw, sinks, write_csv
+from fleetmart.sources.schemas import SCHEMAS
 from fleetmart.streaming import ingest, upserts
 
 ENVELOPE = {"sensor_readings": {"pressure_psi": 7.5, "temp_c": "8"}, "alert_severity_score": 3, "maintenance_protocol": "standard",
@@ -89,6 +90,23 @@ def test_merged_readings_are_stored_once(spark, tmp_path):
     assert list(sinks._versions(spark, state)) == [upserts.TRENDS]
 
 
+def test_merged_orders_are_stored_once_and_repeats_write_nothing(spark, tmp_path):
+    state, day = str(tmp_path), dt.datetime(2024, 1, 1)
+    made_up = {
+        "raw_orders": [(f"O{i}", "S", f"C{i % 2}", 100, 7, 107, day + dt.timedelta(days=i)) for i in range(5)],
+        "raw_items": [(f"I{i}", f"O{i}", "P") for i in range(5)], "raw_customers": [("C0", "Ann"), ("C1", "Bo"), ("C2", "Cy")],
+        "raw_products": [("P", "tea", "beverage", 100, "hot")], "raw_supplies": [("U", "cup", 10, False, "P")]}
+    orders, items, *others = (spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in made_up.items())
+    merge = lambda orders, items: {r.customer_id: r.count_lifetime_orders for r in upserts.merge_retail_batch(spark, state, orders, items, *others, buckets=4).collect()}
+    assert merge(orders.where("id < 'O2'"), items.limit(0)) == {"C0": 1, "C1": 1, "C2": None}
+    assert merge(orders, items) == {"C0": 3, "C1": 2, "C2": None}
+    after = sinks._versions(spark, state)
+    assert set(after) == {upserts.ITEMS, upserts.ORDERS_MART, upserts.CUSTOMERS_MART}
+    assert merge(orders, items) == {"C0": 3, "C1": 2, "C2": None} and sinks._versions(spark, state) == after
+    mart = sinks.read_buckets(spark, state, upserts.ORDERS_MART, "order_id string, customer_order_number int, count_drink_items long")
+    assert sorted(map(tuple, mart.collect())) == [("O0", 1, 1), ("O1", 1, 1), ("O2", 2, 1), ("O3", 2, 1), ("O4", 3, 1)]
+
+
 def test_merges_rewrite_only_the_buckets_of_new_rows(spark, tmp_path):
     state, good = str(tmp_path), json.dumps(ENVELOPE)
     rows = readings(spark, [(f"2024-01-{d:02d}T00:00:00", good) for d in range(1, 21)]).withColumn("component_id", F.concat(F.lit("C"), F.col("timestamp").substr(9, 2)))
