@@ -32,7 +32,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetmart.jobs.common import spread
 from fleetmart.plans import episodes as eps
 from fleetmart.plans import reliability as rel
 from fleetmart.plans import telemetry as tel
@@ -66,6 +65,21 @@ def _staged(spark: SparkSession, tables: str) -> DataFrame:
     return _read(spark, tables, STAGED, StructType([*columns]).add("batch", "integer").add("reading_date", "date"))
 
 
+def evenly(batch: DataFrame) -> DataFrame:
+    """The readings of a batch dealt out evenly: files arrive in all sizes, and a large one would have its JSON parsed in one task."""
+    return batch.hint("rebalance")
+
+
+def _repeated(accepted: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ids that come more than once in a batch and the ``earlier`` rows of its days, with the one row of the batch to keep, or -1 for none.
+
+    Only ids are shuffled to find them. As repeats are few, Spark then sends them to the readings, not the readings to them.
+    """
+    ids = accepted.select("reading_id", "_row").unionByName(earlier.select("reading_id", F.lit(-1).cast("bigint").alias("_row")))
+    return ids.groupBy("reading_id").agg(F.min("_row").alias("_kept"), F.count(F.lit(1)).alias("_n")).where("_n > 1").select(
+        F.col("reading_id").alias("_repeated"), "_kept")
+
+
 def _update_episodes(spark: SparkSession, tables: str, touched: DataFrame, batch_id: int) -> None:
     """Bring the episodes of the components in a batch up to date; ``touched`` holds all staged rows of its days."""
     count = bucket_count(spark, tables, EPISODES) or EPISODE_BUCKETS
@@ -84,15 +98,19 @@ def _update_episodes(spark: SparkSession, tables: str, touched: DataFrame, batch
 
 def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: str, health: bool, episodes: bool = False) -> None:
     """Stage one micro-batch of raw readings (and refresh the health of the days and the episodes it touched)."""
-    rows = tel.sorted_out(tel.validate_readings(spread(batch))).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = tel.sorted_out(tel.validate_readings(evenly(batch))).withColumn("_row", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    repeated = None
     try:
         tel.quarantined(rows).write.mode("overwrite").parquet(
             posixpath.join(tables, QUARANTINE, f"batch={batch_id}"))
-        accepted = rows.where(F.col("reject_reason").isNull()).select(*tel.STAGED_COLUMNS, F.to_date("reading_timestamp").alias("reading_date"))
+        accepted = rows.where(F.col("reject_reason").isNull()).select(*tel.STAGED_COLUMNS, F.to_date("reading_timestamp").alias("reading_date"), "_row")
         # The days of one batch: bounded by the calendar, not by the row count.
         days = [r["reading_date"] for r in accepted.select("reading_date").distinct().collect()]
         earlier = _staged(spark, tables).where(F.col("reading_date").isin(days) & (F.col("batch") < batch_id))
-        fresh = tel.collapse_repeats(accepted).join(earlier.select("reading_date", "reading_id"), ["reading_date", "reading_id"], "left_anti")
+        repeated = _repeated(accepted, earlier).persist(StorageLevel.MEMORY_AND_DISK)
+        repeated.count()  # once they are stored, Spark knows how few they are
+        fresh = accepted.join(repeated, F.col("reading_id").eqNullSafe(F.col("_repeated")), "left").where(
+            "_kept is null or _kept = _row").drop("_row", "_repeated", "_kept")
         tel.by_day(fresh).write.mode("overwrite").partitionBy("reading_date").parquet(
             posixpath.join(tables, STAGED, f"batch={batch_id}"))
         touched = _staged(spark, tables).where(F.col("reading_date").isin(days) & (F.col("batch") <= batch_id))
@@ -104,6 +122,8 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: st
              .parquet(posixpath.join(tables, HEALTH)))
     finally:
         rows.unpersist()
+        if repeated is not None:
+            repeated.unpersist()
 
 
 def start_telemetry_stream(

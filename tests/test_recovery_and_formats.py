@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmart.operators.aggregates import bracketed_quantiles
+from fleetmart.plans import reliability as rel
 from fleetmart.plans import telemetry as tel
 from fleetmart.sources import publish_tables, read_csv, read_published, read_raw, sinks, write_csv
 from fleetmart.sources.schemas import SCHEMAS
@@ -131,6 +132,28 @@ def test_stream_survives_rejected_and_empty_batches(spark, tmp_path):
     assert [r.date for r in ingest.health_table(spark, tables).collect()] == [dt.date(2024, 1, 1)]
 
 
+def test_a_large_file_of_a_batch_is_parsed_in_several_tasks(spark):
+    uneven = spark.range(0, 4_000_000, 1, 40).where("id < 100000").selectExpr("sha2(string(id), 512) AS properties")  # all in the first of 40 tasks
+    dealt = ingest.evenly(uneven).withColumn("task", F.spark_partition_id()).persist()  # kept, as the stream keeps a batch
+    sizes = [r["count"] for r in dealt.groupBy("task").count().collect()]
+    dealt.unpersist()
+    assert sum(sizes) == 100_000 and max(sizes) < 30_000
+
+
+def test_stream_stages_repeated_readings_once(spark, tmp_path):
+    rows = readings(spark, [("2024-01-01T00:00:00", json.dumps(ENVELOPE))])
+    for i, ids in enumerate((["a", "b", "b"], ["b", "c", "c", "c", "d"], ["a", "d"])):
+        batch = rows.withColumn("reading_id", F.explode(F.array(*map(F.lit, ids)))).select(rows.columns)
+        ingest.stage_batch(spark, batch, i, str(tmp_path), health=False)
+    assert sorted(r.reading_id for r in ingest.staged_table(spark, str(tmp_path)).collect()) == ["a", "b", "c", "d"]
+
+
+def test_health_reads_the_readings_once(spark, tmp_path):
+    ingest.stage_batch(spark, readings(spark, [("2024-01-01T00:00:00", json.dumps(ENVELOPE))]), 0, str(tmp_path), health=False)
+    daily = rel.fleet_health(ingest.staged_table(spark, str(tmp_path)))
+    assert daily.count() == 1 and daily._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_marts_answer_sql(spark, odd):
     from fleetmart.jobs import builds
 
